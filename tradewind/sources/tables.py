@@ -1,0 +1,45 @@
+"""Readers for the stored Parquet tables.
+
+Each reader takes the path of one table. The readers select nothing and filter
+nothing themselves: jobs select the columns they use, and Catalyst prunes the
+scan to those columns and pushes simple filters into it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """Any Parquet table at ``path``."""
+    return spark.read.parquet(path)
+
+
+def read_trade_records(spark: SparkSession, path: str) -> DataFrame:
+    """Landed trade history: one row per text line of a loaded extract.
+
+    Columns: record_id, source_file, line_no, loaded_at, then the ten raw text
+    fields country_or_area, year, commodity_code, commodity, flow, price,
+    weight, unit, amount, category. Header lines are stored too.
+    """
+    return spark.read.parquet(path)
+
+
+def read_trade_drops(spark: SparkSession, path: str) -> DataFrame:
+    """Newly delivered raw lines: drop_id, file_name, line_no, arrived_at, line."""
+    return spark.read.parquet(path)
+
+
+def read_trade_areas(spark: SparkSession, path: str) -> DataFrame:
+    """Reference list of areas: area_id, area_name, area_code, region, is_group."""
+    return spark.read.parquet(path)
+
+
+def read_fire_readings(spark: SparkSession, path: str) -> DataFrame:
+    """Station readings, in order of receipt; ``wind`` is raw text."""
+    return spark.read.parquet(path)
+
+
+def read_fire_stations(spark: SparkSession, path: str) -> DataFrame:
+    """Fire stations: station_id, station_name, park, x, y, elevation_m, active."""
+    return spark.read.parquet(path)
