@@ -20,9 +20,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.functions.numbers import DECIMAL_PATTERN, decimal_double, int_value, long_value
+from tradewind.functions.numbers import decimal_double, int_value, long_value
 from tradewind.functions.text import blank_to_empty, equals_ignore_case, is_header, not_blank
-from tradewind.plans.views import load
+from tradewind.plans.views import TRADE_LINES_SQL, decimal_sql, int_sql, load, raw_trim_sql
 from tradewind.sources.sinks import numbered_lines, write_lines, write_numbered_lines
 
 # Country the standard report set runs for over the landed history.
@@ -378,37 +378,6 @@ def all_trade_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # reports. ``TRIM_*`` expressions remove U+0000 to U+0020 at both ends.
 
 
-def _trim_sql(col: str) -> str:
-    return f"regexp_replace(coalesce({col}, ''), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
-
-
-def _raw_trim_sql(col: str) -> str:
-    return f"regexp_replace({col}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
-
-
-def _long_sql(text: str) -> str:
-    return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS BIGINT) END"
-
-
-def _int_sql(text: str) -> str:
-    return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS INTEGER) END"
-
-
-TRADE_LINES_SQL = f"""
-trade AS (
-  SELECT *,
-    {_trim_sql('country_or_area')} AS t_country,
-    {_trim_sql('year')} AS t_year,
-    {_trim_sql('flow')} AS t_flow,
-    {_trim_sql('category')} AS t_category,
-    {_trim_sql('commodity_code')} AS t_code,
-    {_trim_sql('unit')} AS t_unit,
-    {_long_sql(_trim_sql('price'))} AS v_price,
-    {_int_sql(_raw_trim_sql('year'))} AS v_year
-  FROM trade_records
-  WHERE NOT starts_with(country_or_area, 'country_or_area')
-)"""
-
 COUNTRY_TRANSACTION_COUNT_SQL = f"""
 WITH {TRADE_LINES_SQL}
 SELECT 'Valmoria' AS country, count(*) AS transactions
@@ -458,19 +427,17 @@ WHERE t_country <> '' AND v_year IS NOT NULL AND v_price IS NOT NULL
 GROUP BY 1, 2"""
 
 PRICE_RANGE_BY_COUNTRY_YEAR_COMPAT_SQL = f"""
-SELECT country_or_area AS country, {_int_sql('year')} AS year,
-       min({_int_sql('price')}) AS min_value, max({_int_sql('price')}) AS max_value
+SELECT country_or_area AS country, {int_sql('year')} AS year,
+       min({int_sql('price')}) AS min_value, max({int_sql('price')}) AS max_value
 FROM trade_records
 WHERE NOT starts_with(country_or_area, 'country_or_area')
-  AND {_int_sql('year')} IS NOT NULL AND {_int_sql('price')} IS NOT NULL
+  AND {int_sql('year')} IS NOT NULL AND {int_sql('price')} IS NOT NULL
 GROUP BY 1, 2"""
 
 AMOUNT_RANGE_BY_COUNTRY_YEAR_SQL = f"""
 WITH {TRADE_LINES_SQL},
 amounts AS (
-  SELECT t_country, v_year,
-    CASE WHEN regexp_full_match({_raw_trim_sql('amount')}, '{DECIMAL_PATTERN[2:-2]}')
-         THEN TRY_CAST({_raw_trim_sql('amount')} AS DOUBLE) END AS v_amount
+  SELECT t_country, v_year, {decimal_sql(raw_trim_sql('amount'))} AS v_amount
   FROM trade)
 SELECT t_country AS country, v_year AS year, min(v_amount) AS min_value, max(v_amount) AS max_value
 FROM amounts

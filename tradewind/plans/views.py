@@ -76,3 +76,64 @@ def trade_lines(records: DataFrame) -> DataFrame:
 def fire_view(readings: DataFrame) -> DataFrame:
     """Fire readings with ``wind_value``: the usable wind as a float, else null."""
     return readings.withColumn("wind_value", usable_wind("wind"))
+
+
+# ---------------------------------------------------------------- SQL fragments
+#
+# DuckDB expressions with the same row rules, used to write the SQL
+# statements that the tests check each job against.
+
+
+def trim_sql(col: str) -> str:
+    """Trimmed text of ``col`` with null read as empty."""
+    return f"regexp_replace(coalesce({col}, ''), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+
+
+def raw_trim_sql(col: str) -> str:
+    """Trimmed text of ``col``; null stays null."""
+    return f"regexp_replace({col}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+
+
+def long_sql(text: str) -> str:
+    """64-bit integer of an optional sign and ASCII digits, else null."""
+    return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS BIGINT) END"
+
+
+def int_sql(text: str) -> str:
+    """32-bit integer of an optional sign and ASCII digits, else null."""
+    return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS INTEGER) END"
+
+
+def decimal_sql(text: str, to: str = "DOUBLE") -> str:
+    """Decimal number (sign, digits, fraction, exponent) cast to ``to``, else null."""
+    return (
+        f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') "
+        f"THEN TRY_CAST({text} AS {to}) END"
+    )
+
+
+def canonical_flow_sql(col: str) -> str:
+    lowered = f"lower({trim_sql(col)})"
+    cases = " ".join(f"WHEN {lowered} = '{f.lower()}' THEN '{f}'" for f in FLOWS)
+    return f"CASE {cases} END"
+
+
+# Non-header trade lines with trimmed keys and parsed numbers, as a CTE.
+TRADE_LINES_SQL = f"""
+trade AS (
+  SELECT *,
+    {trim_sql('country_or_area')} AS t_country,
+    {trim_sql('year')} AS t_year,
+    {trim_sql('flow')} AS t_flow,
+    {trim_sql('category')} AS t_category,
+    {trim_sql('commodity_code')} AS t_code,
+    {trim_sql('unit')} AS t_unit,
+    {long_sql(trim_sql('price'))} AS v_price,
+    {int_sql(raw_trim_sql('year'))} AS v_year,
+    CASE WHEN regexp_full_match({trim_sql('year')}, '[0-9]{{4}}') THEN CAST({trim_sql('year')} AS INTEGER) END AS v_year4,
+    CASE WHEN regexp_full_match({trim_sql('weight')}, '[0-9]+') AND TRY_CAST({trim_sql('weight')} AS BIGINT) > 0
+         THEN TRY_CAST({trim_sql('weight')} AS BIGINT) END AS v_weight,
+    {canonical_flow_sql('flow')} AS c_flow
+  FROM trade_records
+  WHERE NOT starts_with(country_or_area, 'country_or_area')
+)"""
