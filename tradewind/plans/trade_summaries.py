@@ -15,7 +15,7 @@ instead of sorting a whole group in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradewind.functions.numbers import four_digit_year, long_value
@@ -32,7 +32,9 @@ from tradewind.plans.views import (
     trim_sql,
 )
 
-_ROWS = F.count(F.lit(1))
+
+def _rows() -> Column:
+    return F.count(F.lit(1))
 
 
 def _priced(records: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def transactions_by_country(records: DataFrame) -> DataFrame:
         trade_lines(records)
         .where(F.col("country") != "")
         .groupBy("country")
-        .agg(_ROWS.alias("transactions"))
+        .agg(_rows().alias("transactions"))
     )
 
 
@@ -61,7 +63,7 @@ def distinct_countries_by_year(records: DataFrame) -> DataFrame:
         .select("year", "country")
         .distinct()
     )
-    return pairs.groupBy("year").agg(_ROWS.alias("countries"))
+    return pairs.groupBy("year").agg(_rows().alias("countries"))
 
 
 def transactions_rollup_year_flow(records: DataFrame) -> DataFrame:
@@ -75,7 +77,7 @@ def transactions_rollup_year_flow(records: DataFrame) -> DataFrame:
         trade_lines(records)
         .where((F.col("year") != "") & (F.col("flow") != ""))
         .groupBy("year", "flow")
-        .agg(_ROWS.alias("n"))
+        .agg(_rows().alias("n"))
     )
     gid = F.grouping_id()
     return pairs.rollup("year", "flow").agg(
@@ -101,7 +103,7 @@ def trade_record_quality(records: DataFrame) -> DataFrame:
         .when(long_value("price").isNull(), "bad_price")
         .otherwise("ok")
     )
-    return records.groupBy(reason.alias("reason")).agg(_ROWS.alias("rows"))
+    return records.groupBy(reason.alias("reason")).agg(_rows().alias("rows"))
 
 
 def price_sum_count_by_country_year(records: DataFrame) -> DataFrame:
@@ -110,7 +112,7 @@ def price_sum_count_by_country_year(records: DataFrame) -> DataFrame:
         _priced(records)
         .where((F.col("country") != "") & (F.col("year") != ""))
         .groupBy("country", "year")
-        .agg(F.sum("price_value").alias("price_sum"), _ROWS.alias("price_count"))
+        .agg(F.sum("price_value").alias("price_sum"), _rows().alias("price_count"))
     )
 
 
@@ -120,7 +122,7 @@ def average_price_by_country_year_flow(records: DataFrame) -> DataFrame:
         _priced(records)
         .where((F.col("country") != "") & (F.col("year") != "") & (F.col("flow") != ""))
         .groupBy("country", "year", "flow")
-        .agg(_ROWS.alias("transactions"), F.sum("price_value").alias("total_price"))
+        .agg(_rows().alias("transactions"), F.sum("price_value").alias("total_price"))
         .withColumn("avg_price", F.col("total_price").cast("double") / F.col("transactions"))
     )
 
@@ -131,7 +133,7 @@ def trade_value_by_category_year(records: DataFrame) -> DataFrame:
         _priced(records)
         .where((F.col("category") != "") & (F.col("year") != ""))
         .groupBy("category", "year")
-        .agg(_ROWS.alias("transactions"), F.sum("price_value").alias("total_price"))
+        .agg(_rows().alias("transactions"), F.sum("price_value").alias("total_price"))
     )
 
 
@@ -142,7 +144,7 @@ def commodity_price_range_by_year(records: DataFrame) -> DataFrame:
         .where((F.col("commodity_code") != "") & (F.col("year") != ""))
         .groupBy("commodity_code", "year")
         .agg(
-            _ROWS.alias("transactions"),
+            _rows().alias("transactions"),
             F.min("price_value").alias("min_price"),
             F.max("price_value").alias("max_price"),
         )
@@ -274,7 +276,7 @@ def unit_value_by_commodity_year(records: DataFrame) -> DataFrame:
         _unit_value_lines(records)
         .groupBy("commodity_code", "year")
         .agg(
-            _ROWS.alias("rows"),
+            _rows().alias("rows"),
             F.sum("price_value").alias("total_price"),
             F.sum("weight_value").alias("total_weight"),
         )
@@ -320,7 +322,7 @@ def country_year_coverage(records: DataFrame) -> DataFrame:
     cov = years.groupBy("country").agg(
         F.min("year4").alias("first_year"),
         F.max("year4").alias("last_year"),
-        _ROWS.cast("int").alias("years"),
+        _rows().cast("int").alias("years"),
     )
     return cov.withColumn(
         "missing_years",
@@ -335,7 +337,7 @@ def price_magnitude_histogram(records: DataFrame) -> DataFrame:
     )
     digits = F.length(F.col("price_value").cast("string")).cast("int")
     return lines.groupBy(F.col("canonical_flow").alias("flow"), digits.alias("digits")).agg(
-        _ROWS.alias("rows")
+        _rows().alias("rows")
     )
 
 
