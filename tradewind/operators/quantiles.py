@@ -2,22 +2,30 @@
 
 A per-group window over all rows puts a whole group in one task, and Spark's
 ``percentile`` aggregate keeps every distinct value of a group in one buffer.
-Either breaks when one group holds a large share of the data. Instead, the
-value at rank ``r`` of a group is found by narrowing a value range:
-
-1. One aggregation gives each group's row count, minimum and maximum.
-2. Each round splits every open range into equal-width buckets and counts
-   rows per bucket (partial aggregation before the shuffle). A window over
-   the bucket counts of one group (at most ``buckets`` rows) finds the
-   bucket holding the wanted rank; that bucket's own minimum and maximum
-   become the new range, and the rank becomes the rank within it.
-3. Once a range holds few rows (or a single value), one last pass counts the
-   distinct values in it and picks the value at the remaining rank.
-
-Every shuffle carries aggregated counts, every window is bounded by the
-bucket count or by ``exact_limit`` rows, and the small per-round state is
-checkpointed when the session has a checkpoint folder, which cuts lineage
-between rounds. Values must be non-null longs or doubles without NaN.
+Either breaks when one group holds a large share of the data. Instead:
+
+1. Rows are counted per (group, value), with partial aggregation before the
+   shuffle, so repeated values collapse. Each group's row count, distinct
+   value count, minimum and maximum follow from those counts.
+2. A group with at most ``exact_limit`` distinct values is settled in one
+   pass: a window over its distinct values (at most ``exact_limit`` rows)
+   accumulates the counts and picks the value whose cumulative range holds
+   the wanted rank.
+3. A larger group is narrowed first. Each round splits its current value
+   range into ``buckets`` buckets, equal-width in ``asinh`` of the value so
+   heavy-tailed values (prices) narrow as fast as even ones, and counts rows
+   per bucket with partial aggregation. A window over one group's bucket
+   counts (at most ``buckets`` rows) finds the bucket holding the rank; its
+   own minimum and maximum become the new range and the rank becomes the
+   rank within it. Rounds stop once every range holds at most
+   ``exact_limit`` rows or a single value; step 2 finishes.
+
+Every shuffle carries counts, every window is bounded by ``buckets`` or
+``exact_limit`` rows, and the per-group state (one row per group and wanted
+rank) is joined to the data, not the other way round. The state is
+checkpointed after each round when the session has a checkpoint folder,
+which cuts the lineage between rounds. Values must be non-null longs or
+doubles without NaN.
 """
 
 from __future__ import annotations
@@ -44,6 +52,17 @@ def _pick(counted: DataFrame, keys: list[str], order: str) -> DataFrame:
     )
 
 
+def _bucket(buckets: int) -> Column:
+    lo = F.asinh(F.col("_lo").cast("double"))
+    width = F.asinh(F.col("_hi").cast("double")) - lo
+    scaled = (F.asinh(F.col("_v").cast("double")) - lo) / width * buckets
+    return (
+        F.when(width > 0, F.least(F.greatest(F.floor(scaled), F.lit(0)), F.lit(buckets - 1)))
+        .otherwise(F.lit(0))
+        .cast("long")
+    )
+
+
 def select_ranks(
     values: DataFrame,
     keys: list[str],
@@ -61,10 +80,14 @@ def select_ranks(
     separate rows).
     """
     v = values.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    stats = v.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
+    per_value = v.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_cnt"))
+    stats = per_value.groupBy(*keys).agg(
+        F.sum("_cnt").alias("n"),
+        F.min("_v").alias("_lo"),
+        F.max("_v").alias("_hi"),
+        F.count(F.lit(1)).alias("_size"),
     )
-    targets = None
+    state = None
     for name, rank in ranks.items():
         t = stats.select(
             *keys,
@@ -73,51 +96,32 @@ def select_ranks(
             rank.cast("long").alias("_r"),
             "_lo",
             "_hi",
-            F.col("n").alias("_cnt"),
+            "_size",
         )
-        targets = t if targets is None else targets.unionByName(t)
-    state = _materialize(targets)
+        state = t if state is None else state.unionByName(t)
 
-    is_open = (F.col("_lo") != F.col("_hi")) & (F.col("_cnt") > exact_limit)
+    is_open = (F.col("_lo") != F.col("_hi")) & (F.col("_size") > exact_limit)
     for _ in range(max_rounds):
-        open_ranges = state.where(is_open)
-        if open_ranges.limit(1).count() == 0:
+        if state.where(is_open).limit(1).count() == 0:
             break
-        cand = v.join(open_ranges.drop("_cnt"), keys).where(
-            F.col("_v").between(F.col("_lo"), F.col("_hi"))
-        )
-        lo = F.col("_lo").cast("double")
-        width = F.col("_hi").cast("double") - lo
-        bucket = F.when(
-            width > 0,
-            F.least(
-                F.floor((F.col("_v").cast("double") - lo) / width * buckets),
-                F.lit(buckets - 1),
-            ),
-        ).otherwise(F.lit(0)).cast("long")
-        counted = cand.groupBy(*keys, "n", "target", "_r", bucket.alias("_b")).agg(
+        open_ranges = state.where(is_open).drop("_size")
+        cand = v.join(open_ranges, keys).where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
+        counted = cand.groupBy(*keys, "n", "target", "_r", _bucket(buckets).alias("_b")).agg(
             F.count(F.lit(1)).alias("_cnt"),
             F.min("_v").alias("_lo"),
             F.max("_v").alias("_hi"),
         )
         narrowed = _pick(counted, keys, "_b").select(
-            *keys, "n", "target", "_r", "_lo", "_hi", "_cnt"
+            *keys, "n", "target", "_r", "_lo", "_hi", F.col("_cnt").alias("_size")
         )
         state = _materialize(state.where(~is_open).unionByName(narrowed))
 
-    settled = state.where(F.col("_lo") == F.col("_hi")).select(
-        *keys, "n", "target", F.col("_lo").alias("value")
-    )
-    unsettled = state.where(F.col("_lo") != F.col("_hi")).drop("_cnt")
-    cand = v.join(unsettled, keys).where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
-    counted = cand.groupBy(*keys, "n", "target", "_r", "_v").agg(
-        F.count(F.lit(1)).alias("_cnt")
-    )
-    exact = _pick(counted, keys, "_v").select(*keys, "n", "target", F.col("_v").alias("value"))
-    return settled.unionByName(exact)
+    ranges = state.drop("_size")
+    cand = per_value.join(ranges, keys).where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
+    return _pick(cand, keys, "_v").select(*keys, "n", "target", F.col("_v").alias("value"))
 
 
-def exact_medians(values: DataFrame, keys: list[str], value: str) -> DataFrame:
+def exact_medians(values: DataFrame, keys: list[str], value: str, **options) -> DataFrame:
     """Exact median of ``value`` per group: the middle value, or the mean of
     the two middle values for an even count, as a double.
 
@@ -131,6 +135,7 @@ def exact_medians(values: DataFrame, keys: list[str], value: str) -> DataFrame:
             "lower": F.floor((F.col("n") + 1) / 2),
             "upper": F.floor(F.col("n") / 2) + 1,
         },
+        **options,
     )
     return picked.groupBy(*keys).agg(
         F.max("n").alias("rows"),

@@ -62,7 +62,11 @@ def heavy_hitter_countries(records: DataFrame, share: float = 0.01) -> DataFrame
         .agg(F.count(F.lit(1)).alias("estimated_rows"))
     )
     total = F.sum("estimated_rows").over(Window.partitionBy())
-    return counts.where(F.col("estimated_rows") >= total * share)
+    return (
+        counts.withColumn("_total", total)
+        .where(F.col("estimated_rows") >= F.col("_total") * share)
+        .drop("_total")
+    )
 
 
 # ---------------------------------------------------------------- table jobs
