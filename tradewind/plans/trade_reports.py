@@ -21,9 +21,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.functions.numbers import decimal_double, int_value, long_value
-from tradewind.functions.text import blank_to_empty, equals_ignore_case, is_header, not_blank
+from tradewind.functions.text import blank_to_empty
+from tradewind.operators.steps import (
+    count_by,
+    drop_header_rows,
+    filter_exact,
+    filter_ignore_case,
+    keep_valid_int,
+    keep_valid_long,
+    labelled_count,
+    labelled_min_max,
+    mean_by,
+    min_max_by,
+    require_fields,
+)
 from tradewind.plans.views import TRADE_LINES_SQL, decimal_sql, int_sql, load, raw_trim_sql
-from tradewind.sources.sinks import numbered_lines, write_lines, write_numbered_lines
+from tradewind.sources.sinks import (
+    composite_key_text,
+    key_value_text,
+    numbered_lines,
+    write_lines,
+    write_numbered_lines,
+)
 
 # Country the standard report set runs for over the landed history.
 REPORT_COUNTRY = "Valmoria"
@@ -32,11 +51,7 @@ REPORT_FLOW = "Export"
 
 
 def _lines(records: DataFrame) -> DataFrame:
-    return records.where(~is_header("country_or_area"))
-
-
-def _count(name: str = "transactions") -> Column:
-    return F.count(F.lit(1)).alias(name)
+    return drop_header_rows(records, "country_or_area")
 
 
 # ---------------------------------------------------------------- counts
@@ -47,23 +62,14 @@ def country_transaction_count(records: DataFrame, country: str) -> DataFrame:
 
     One row (country as given, transactions), or no row when nothing matches.
     """
-    return (
-        _lines(records)
-        .where(equals_ignore_case("country_or_area", country))
-        .groupBy(F.lit(country).alias("country"))
-        .agg(_count())
-    )
+    rows = filter_ignore_case(_lines(records), country_or_area=country)
+    return labelled_count(rows, country, "country")
 
 
 def count_by_trimmed(records: DataFrame, field: str, name: str) -> DataFrame:
     """Lines per trimmed, case-sensitive value of ``field``; blanks dropped."""
-    key = blank_to_empty(field)
-    return (
-        _lines(records)
-        .where(key != "")
-        .groupBy(key.alias(name))
-        .agg(_count())
-    )
+    rows = require_fields(_lines(records), [field])
+    return count_by(rows, {name: blank_to_empty(field)})
 
 
 def transactions_by_year(records: DataFrame) -> DataFrame:
@@ -84,24 +90,14 @@ def transactions_by_flow(records: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- means and ranges
 
 
-def _priced_country_lines(records: DataFrame, country: str) -> DataFrame:
-    return (
-        _lines(records)
-        .where(
-            not_blank("country_or_area")
-            & not_blank("year")
-            & not_blank("price")
-            & equals_ignore_case("country_or_area", country)
-        )
-        .withColumn("_price", long_value("price"))
-        .where(F.col("_price").isNotNull())
-    )
+def _priced_country_lines(records: DataFrame, country: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    rows = require_fields(_lines(records), ["country_or_area", "year", "price", *extra])
+    rows = filter_ignore_case(rows, country_or_area=country)
+    return keep_valid_long(rows, "price", "_price")
 
 
 def _mean_by_year(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(blank_to_empty("year").alias("year")).agg(
-        (F.sum("_price").cast("double") / F.count(F.lit(1))).alias("avg_price")
-    )
+    return mean_by(rows, {"year": blank_to_empty("year")}, "_price", "avg_price")
 
 
 def country_average_price_by_year(records: DataFrame, country: str) -> DataFrame:
@@ -113,18 +109,14 @@ def country_flow_average_price_by_year(
     records: DataFrame, country: str, flow: str = "Export"
 ) -> DataFrame:
     """Mean price per trimmed year for one country and flow ('Re-Export' is not 'Export')."""
-    rows = _priced_country_lines(records, country).where(
-        not_blank("flow") & equals_ignore_case("flow", flow)
-    )
+    rows = filter_ignore_case(_priced_country_lines(records, country, ("flow",)), flow=flow)
     return _mean_by_year(rows)
 
 
 def country_year_price_range(records: DataFrame, country: str, year: str = "2016") -> DataFrame:
     """Lowest and highest price of one country in one year (exact year text)."""
-    rows = _priced_country_lines(records, country).where(blank_to_empty("year") == F.lit(year))
-    return rows.groupBy(F.lit(f"{country}_{year}").alias("label")).agg(
-        F.min("_price").alias("min_price"), F.max("_price").alias("max_price")
-    )
+    rows = filter_exact(_priced_country_lines(records, country), year=year)
+    return labelled_min_max(rows, "_price", f"{country}_{year}", "label", "min_price", "max_price")
 
 
 def price_range_by_country_year(records: DataFrame) -> DataFrame:
@@ -134,11 +126,8 @@ def price_range_by_country_year(records: DataFrame) -> DataFrame:
         int_value("year").alias("year"),
         long_value("price").alias("price"),
     )
-    return (
-        rows.where((F.col("country") != "") & F.col("year").isNotNull() & F.col("price").isNotNull())
-        .groupBy("country", "year")
-        .agg(F.min("price").alias("min_value"), F.max("price").alias("max_value"))
-    )
+    kept = rows.where((F.col("country") != "") & F.col("year").isNotNull() & F.col("price").isNotNull())
+    return min_max_by(kept, {"country": "country", "year": "year"}, "price")
 
 
 def price_range_by_country_year_compat(records: DataFrame) -> DataFrame:
@@ -148,16 +137,9 @@ def price_range_by_country_year_compat(records: DataFrame) -> DataFrame:
     line vanishes, as does any padded year or price. The country is taken as
     stored, blank or padded.
     """
-    rows = _lines(records).select(
-        F.col("country_or_area").alias("country"),
-        int_value("year", trim=False).alias("year"),
-        int_value("price", trim=False).alias("price"),
-    )
-    return (
-        rows.where(F.col("year").isNotNull() & F.col("price").isNotNull())
-        .groupBy("country", "year")
-        .agg(F.min("price").alias("min_value"), F.max("price").alias("max_value"))
-    )
+    rows = _lines(records).select(F.col("country_or_area").alias("country"), "year", "price")
+    kept = keep_valid_int(rows, ["year", "price"], trim=False)
+    return min_max_by(kept, {"country": "country", "year": "year"}, "price")
 
 
 def amount_range_by_country_year(records: DataFrame) -> DataFrame:
@@ -167,11 +149,8 @@ def amount_range_by_country_year(records: DataFrame) -> DataFrame:
         int_value("year").alias("year"),
         decimal_double("amount").alias("amount"),
     )
-    return (
-        rows.where((F.col("country") != "") & F.col("year").isNotNull() & F.col("amount").isNotNull())
-        .groupBy("country", "year")
-        .agg(F.min("amount").alias("min_value"), F.max("amount").alias("max_value"))
-    )
+    kept = rows.where((F.col("country") != "") & F.col("year").isNotNull() & F.col("amount").isNotNull())
+    return min_max_by(kept, {"country": "country", "year": "year"}, "amount")
 
 
 # ---------------------------------------------------------------- text renderings
@@ -179,27 +158,17 @@ def amount_range_by_country_year(records: DataFrame) -> DataFrame:
 
 def key_value_line(key: str, value: str) -> Column:
     """``key<TAB>value`` with the value printed as Spark prints it as text."""
-    return F.concat(F.col(key), F.lit("\t"), F.col(value).cast("string"))
+    return key_value_text(key, [value])
 
 
 def range_line(label: str, low: str, high: str) -> Column:
     """``label<TAB>min,max``."""
-    return F.concat(
-        F.col(label), F.lit("\t"), F.col(low).cast("string"), F.lit(","), F.col(high).cast("string")
-    )
+    return key_value_text(label, [low, high])
 
 
 def country_year_range_line(low: str = "min_value", high: str = "max_value") -> Column:
     """``country,year,<TAB>min,max``; commas inside country names are not escaped."""
-    return F.concat(
-        F.col("country"),
-        F.lit(","),
-        F.col("year").cast("string"),
-        F.lit(",\t"),
-        F.col(low).cast("string"),
-        F.lit(","),
-        F.col(high).cast("string"),
-    )
+    return composite_key_text(["country", "year"], [low, high])
 
 
 def count_report_lines(records: DataFrame) -> DataFrame:

@@ -59,3 +59,35 @@ def write_lines(report: DataFrame, line: Column, order: list[Column], path: str)
         .write.mode("errorifexists")
         .text(path)
     )
+
+
+def key_value_text(key: str, values: list[str]) -> Column:
+    """``key<TAB>v1,v2,...``: values printed as Spark prints them as text."""
+    return F.concat(
+        F.col(key).cast("string"),
+        F.lit("\t"),
+        F.concat_ws(",", *[F.col(v).cast("string") for v in values]),
+    )
+
+
+def composite_key_text(keys: list[str], values: list[str]) -> Column:
+    """``k1,k2,<TAB>v1,v2``: the composite key ends with a comma before the tab.
+
+    Commas inside key values are not escaped; use Parquet or CSV output for
+    text that must be read back.
+    """
+    return F.concat(
+        F.concat_ws(",", *[F.col(k).cast("string") for k in keys]),
+        F.lit(",\t"),
+        F.concat_ws(",", *[F.col(v).cast("string") for v in values]),
+    )
+
+
+def write_key_value_text(df: DataFrame, path: str, key: str, values: list[str]) -> None:
+    """Write key-sorted ``key<TAB>values`` lines as one text file in a new folder."""
+    write_lines(df, key_value_text(key, values), [F.col(key)], path)
+
+
+def write_composite_key_text(df: DataFrame, path: str, keys: list[str], values: list[str]) -> None:
+    """Write ``k1,k2,<TAB>values`` lines sorted by the keys in a new folder."""
+    write_lines(df, composite_key_text(keys, values), [F.col(k) for k in keys], path)
