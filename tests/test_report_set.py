@@ -31,3 +31,14 @@ def test_numbered_lines_are_sorted_by_bytes(spark, sf_mid):
     keys = [r["line"].split("\t")[0].encode() for r in lines]
     assert keys == sorted(keys)
     assert [r["line_no"] for r in lines] == list(range(1, len(lines) + 1))
+
+
+def test_command_line_exit_status(spark, sf_small, tmp_path):
+    from tradewind import cli
+
+    records = os.path.join(sf_small, "trade_records.parquet")
+    out = str(tmp_path / "cli")
+    assert cli.main(["reports", "--records", records, "--out", out]) == 0
+    assert cli.main(["reports", "--records", records, "--out", out]) == 1
+    readings = os.path.join(sf_small, "fire_readings.parquet")
+    assert cli.main(["wind", "--readings", readings, "--out", str(tmp_path / "wind")]) == 1

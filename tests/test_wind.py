@@ -40,16 +40,20 @@ def test_strict_extremes_fail_on_unreadable(spark, bad):
         fire.wind_extremes(_readings(spark, ["2.0", bad])).collect()
 
 
-def test_strict_extremes_fail_on_the_tables(spark, sf_mid):
+def test_strict_extremes_fail_on_the_tables(spark, sf_mid, tmp_path):
     with pytest.raises(Exception, match="unreadable wind"):
         fire.wind_extremes_job(spark, sf_mid).collect()
+    readings = spark.read.parquet(f"{sf_mid}/fire_readings.parquet")
+    with pytest.raises(Exception, match="unreadable wind"):
+        fire.write_wind_extremes(readings, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
 
 
 def test_extremes_text_folder(spark, tmp_path):
     out = str(tmp_path / "wind")
-    fire.write_wind_extremes(_readings(spark, ["2.5", "0.5", "8"]), out)
+    fire.write_wind_extremes(_readings(spark, ["9.4", "0.4", "8"]), out)
     text = "".join(p.read_text() for p in sorted((tmp_path / "wind").glob("part-*")))
-    assert text == "Max Wind\t8.0\nMin Wind\t0.5\n"
+    assert text == "Max Wind\t9.4\nMin Wind\t0.4\n"
     with pytest.raises(Exception):
         fire.write_wind_extremes(_readings(spark, ["1"]), out)
 

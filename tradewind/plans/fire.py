@@ -90,14 +90,17 @@ def wind_extremes(readings: DataFrame) -> DataFrame:
 
 
 def write_wind_extremes(readings: DataFrame, path: str) -> None:
-    """Write ``label<TAB>value`` lines to a new text folder, or fail."""
-    (
-        wind_extremes(readings)
-        .select(F.concat("label", F.lit("\t"), F.col("value").cast("string")).alias("line"))
-        .coalesce(1)
-        .write.mode("errorifexists")
-        .text(path)
+    """Write ``label<TAB>value`` lines to a new text folder, or fail and write nothing.
+
+    The result (at most two rows) is computed before anything is written, so
+    an unreadable wind fails the job without leaving a folder behind.
+    """
+    rendered = wind_extremes(readings).select(
+        F.concat("label", F.lit("\t"), F.col("value").cast("string")).alias("line")
     )
+    lines = [(r["line"],) for r in rendered.collect()]
+    spark = readings.sparkSession
+    spark.createDataFrame(lines, "line string").coalesce(1).write.mode("errorifexists").text(path)
 
 
 def wind_reason(c: Column | str = "wind") -> Column:
