@@ -66,3 +66,27 @@ def test_heavy_hitters(spark, tables):
             assert country not in got
     for country, estimate in got.items():
         assert abs(estimate - exact[country]) <= 0.001 * total
+
+
+def test_wind_quantiles(spark, tables):
+    from tradewind.plans import fire
+
+    got = {r["station_id"]: r for r in fire.wind_approx_quantiles_job(spark, tables).collect()}
+    _, rows = duckdb_rows(
+        tables,
+        "SELECT station_id, list(w ORDER BY w) FROM (SELECT station_id, CASE WHEN regexp_full_match("
+        "regexp_replace(wind, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'), "
+        "'[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN TRY_CAST(regexp_replace(wind, "
+        "'^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS FLOAT) END AS w FROM fire_readings) "
+        "WHERE w IS NOT NULL GROUP BY 1",
+    )
+    assert set(got) == {r[0] for r in rows}
+    for station, values in rows:
+        n = len(values)
+        assert got[station]["readings"] == n
+        for q, col in ((0.5, "median_wind"), (0.95, "p95_wind")):
+            value = got[station][col]
+            exact_rank = math.ceil(q * n)
+            positions = [i + 1 for i, x in enumerate(values) if x == value]
+            slack = max(0.01 * n, 1)
+            assert positions and positions[0] - slack <= exact_rank <= positions[-1] + slack

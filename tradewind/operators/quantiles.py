@@ -22,7 +22,8 @@ Either breaks when one group holds a large share of the data. Instead:
 
 Every shuffle carries counts, every window is bounded by ``buckets`` or
 ``exact_limit`` rows, and the per-group state (one row per group and wanted
-rank) is joined to the data, not the other way round. The state is
+rank) is broadcast to the data after a size check, so a group holding a
+large share of the rows is never routed to one task by a join. The state is
 checkpointed after each round when the session has a checkpoint folder,
 which cuts the lineage between rounds. Values must be non-null longs or
 doubles without NaN.
@@ -33,6 +34,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradewind.operators.joins import checked_broadcast
+
 _ROWS_UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
 
 
@@ -104,7 +107,7 @@ def select_ranks(
     for _ in range(max_rounds):
         if state.where(is_open).limit(1).count() == 0:
             break
-        open_ranges = state.where(is_open).drop("_size")
+        open_ranges = checked_broadcast(state.where(is_open).drop("_size"))
         cand = v.join(open_ranges, keys).where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
         counted = cand.groupBy(*keys, "n", "target", "_r", _bucket(buckets).alias("_b")).agg(
             F.count(F.lit(1)).alias("_cnt"),
@@ -116,7 +119,7 @@ def select_ranks(
         )
         state = _materialize(state.where(~is_open).unionByName(narrowed))
 
-    ranges = state.drop("_size")
+    ranges = checked_broadcast(state.drop("_size"))
     cand = per_value.join(ranges, keys).where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
     return _pick(cand, keys, "_v").select(*keys, "n", "target", F.col("_v").alias("value"))
 
