@@ -102,6 +102,7 @@ def select_ranks(
             "_size",
         )
         state = t if state is None else state.unionByName(t)
+    state = _materialize(state)
 
     is_open = (F.col("_lo") != F.col("_hi")) & (F.col("_size") > exact_limit)
     for _ in range(max_rounds):
