@@ -131,3 +131,19 @@ def test_mean_text_uses_e_notation(edge):
     df = tr.country_average_price_by_year(edge, "Brazil")
     got = rows(df.select(tr.key_value_line("year", "avg_price")))
     assert got == [("2015\t16.5",), ("2016\t7.500001015E8",)]
+
+
+def test_range_forms_and_typed_input(spark, edge):
+    assert rows(tr.range_by_country_year(edge)) == rows(tr.price_range_by_country_year(edge))
+    assert rows(tr.range_by_country_year(edge, compat=True)) == rows(
+        tr.price_range_by_country_year_compat(edge)
+    )
+    with pytest.raises(ValueError):
+        tr.range_by_country_year(edge, measure="amount", compat=True)
+    typed = spark.createDataFrame(
+        [("Brazil", 2016, 100), ("Brazil", 2016, 7)], "country_or_area string, year int, price long"
+    )
+    assert rows(tr.country_year_price_range(typed, "Brazil", "2016")) == [("Brazil_2016", 7, 100)]
+    fractional = spark.createDataFrame([("Brazil", "2016", 100.0)], "country_or_area string, year string, price double")
+    with pytest.raises(TypeError):
+        tr.country_year_price_range(fractional, "Brazil", "2016")

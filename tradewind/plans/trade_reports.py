@@ -36,6 +36,7 @@ from tradewind.operators.steps import (
     require_fields,
 )
 from tradewind.plans.views import TRADE_LINES_SQL, decimal_sql, int_sql, load, raw_trim_sql
+from tradewind.sources.delimited import as_text_fields
 from tradewind.sources.sinks import (
     composite_key_text,
     key_value_text,
@@ -51,7 +52,7 @@ REPORT_FLOW = "Export"
 
 
 def _lines(records: DataFrame) -> DataFrame:
-    return drop_header_rows(records, "country_or_area")
+    return drop_header_rows(as_text_fields(records), "country_or_area")
 
 
 # ---------------------------------------------------------------- counts
@@ -153,6 +154,22 @@ def amount_range_by_country_year(records: DataFrame) -> DataFrame:
     return min_max_by(kept, {"country": "country", "year": "year"}, "amount")
 
 
+def range_by_country_year(records: DataFrame, measure: str = "price", compat: bool = False) -> DataFrame:
+    """The per-country, per-year range report in one of its three forms.
+
+    ``measure="price"`` gives 64-bit prices with trimmed fields, or with
+    ``compat=True`` the original rules (untrimmed, 32-bit). ``measure="amount"``
+    gives the traded quantity as a double; it has no compatible form.
+    """
+    if measure == "price":
+        return price_range_by_country_year_compat(records) if compat else price_range_by_country_year(records)
+    if measure == "amount":
+        if compat:
+            raise ValueError("the amount range has no compatible form")
+        return amount_range_by_country_year(records)
+    raise ValueError(f"unknown measure {measure!r}; use 'price' or 'amount'")
+
+
 # ---------------------------------------------------------------- text renderings
 
 

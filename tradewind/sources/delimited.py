@@ -101,3 +101,26 @@ def split_fire_lines(lines: DataFrame, line_col: str = "value") -> DataFrame:
 def read_fire_text(spark: SparkSession, path: str) -> DataFrame:
     """Read headerless fire-observation text into 13 text fields."""
     return split_fire_lines(spark.read.text(path))
+
+
+def as_text_fields(df: DataFrame, fields: tuple[str, ...] = TRADE_FIELDS) -> DataFrame:
+    """The trade fields as text, so tables with typed columns feed the same rules.
+
+    Integer columns are cast to their decimal text. A fractional column (float,
+    double or decimal) is rejected: its text (``100.0``) would not pass the
+    integer rules and every row would be dropped without a word.
+    """
+    from pyspark.sql import types as T
+
+    casts = {}
+    for field in df.schema.fields:
+        if field.name not in fields or isinstance(field.dataType, T.StringType):
+            continue
+        if isinstance(field.dataType, T.IntegralType):
+            casts[field.name] = F.col(field.name).cast("string")
+        elif isinstance(field.dataType, T.FractionalType):
+            raise TypeError(
+                f"column {field.name} is {field.dataType.simpleString()}; trade fields must "
+                "be text or integers"
+            )
+    return df.withColumns(casts) if casts else df
