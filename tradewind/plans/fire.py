@@ -223,6 +223,28 @@ def fire_weather_daily_summary(readings: DataFrame) -> DataFrame:
     )
 
 
+def park_fire_risk_by_week(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """Weekly fire share per park with mean fine-fuel and drought indices.
+
+    Each reading counts once (earliest receipt); weeks start on Monday.
+    ``fire_share`` is the share of readings with burned area above 0;
+    ``avg_ffmc`` and ``avg_dc`` average the non-null index values.
+    """
+    parks = checked_broadcast(stations.select("station_id", "park"))
+    once = dedupe_fire_readings(readings).join(parks, "station_id")
+    week = F.to_date(F.date_trunc("week", "read_at")).alias("week")
+    return (
+        once.groupBy("park", week)
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.count(F.when(F.col("area") > 0, 1)).alias("fires"),
+            F.avg("ffmc").alias("avg_ffmc"),
+            F.avg("dc").alias("avg_dc"),
+        )
+        .withColumn("fire_share", F.col("fires") / F.col("readings"))
+    )
+
+
 def late_fire_readings(readings: DataFrame) -> DataFrame:
     """Per station: readings, readings received over an hour late, worst delay in seconds."""
     delay = _delay_micros("read_at", "received_at")
@@ -387,6 +409,12 @@ def fire_weather_daily_summary_job(spark, tables_dir):
     return fire_weather_daily_summary(_readings(spark, tables_dir))
 
 
+def park_fire_risk_by_week_job(spark, tables_dir):
+    return park_fire_risk_by_week(
+        _readings(spark, tables_dir), load(spark, tables_dir, "fire_stations")
+    )
+
+
 def late_fire_readings_job(spark, tables_dir):
     return late_fire_readings(_readings(spark, tables_dir))
 
@@ -475,6 +503,14 @@ SELECT station_id, CAST(read_at AS DATE) AS day, count(*) AS readings, avg(temp)
        max({_WIND_FLOAT_SQL}) AS max_wind, sum(rain) AS total_rain, max(ffmc) AS max_ffmc
 FROM once GROUP BY 1, 2"""
 
+PARK_FIRE_RISK_BY_WEEK_SQL = f"""
+WITH {_ONCE_SQL}
+SELECT s.park, CAST(date_trunc('week', o.read_at) AS DATE) AS week, count(*) AS readings,
+       count(CASE WHEN o.area > 0 THEN 1 END) AS fires, avg(o.ffmc) AS avg_ffmc, avg(o.dc) AS avg_dc,
+       count(CASE WHEN o.area > 0 THEN 1 END) / count(*) AS fire_share
+FROM once o JOIN fire_stations s USING (station_id)
+GROUP BY 1, 2"""
+
 LATE_FIRE_READINGS_SQL = """
 SELECT station_id, count(*) AS readings,
        count(CASE WHEN epoch_us(received_at) - epoch_us(read_at) > 3600000000 THEN 1 END) AS late_readings,
