@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count broadcast without further thought; reference lists such
+# Largest row count broadcast without further thought; lookup lists such
 # as the area list and the station list are a few hundred rows.
 BROADCAST_ROW_LIMIT = 200_000
 

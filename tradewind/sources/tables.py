@@ -31,7 +31,7 @@ def read_trade_drops(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_trade_areas(spark: SparkSession, path: str) -> DataFrame:
-    """Reference list of areas: area_id, area_name, area_code, region, is_group."""
+    """List of areas: area_id, area_name, area_code, region, is_group."""
     return spark.read.parquet(path)
 
 
