@@ -1,7 +1,7 @@
 """Command-line entry for the text reports.
 
-    spark-submit -m tradewind.cli reports --records PATH --out FOLDER [--country C] [--year Y] [--flow F]
-    spark-submit -m tradewind.cli wind --readings PATH --out FOLDER
+    python -m tradewind.cli reports --records PATH --out FOLDER [--country C] [--year Y] [--flow F]
+    python -m tradewind.cli wind --readings PATH --out FOLDER
 
 ``reports`` writes the eight trade reports, one folder each under FOLDER;
 ``wind`` writes the strict wind extremes. Both fail, with a nonzero exit
