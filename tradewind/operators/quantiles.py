@@ -40,9 +40,18 @@ _ROWS_UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
 
 
 def _materialize(df: DataFrame) -> DataFrame:
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    """Write the small state to the checkpoint folder, computing it once.
+
+    The state is held in memory while it is written, since writing an
+    uncached checkpoint computes it a second time.
+    """
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        return df
+    held = df.persist()
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
 
 
 def _pick(counted: DataFrame, keys: list[str], order: str) -> DataFrame:
