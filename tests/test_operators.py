@@ -78,3 +78,20 @@ def test_top_n(spark):
         for r in top_n(df, ["g"], [F.col("v").desc(), F.col("k")], 2).select("g", "rank", "k").collect()
     )
     assert got == [("y", 1, "c"), ("y", 2, "a"), ("z", 1, "a")]
+
+
+def test_medians_with_rounds_on_real_prices(spark, sf_mid):
+    import os
+
+    from tests.oracle import assert_same_rows
+    from tradewind.plans import trade_summaries as ts
+    from tradewind.plans.views import TRADE_LINES_SQL
+
+    records = spark.read.parquet(os.path.join(sf_mid, "trade_records.parquet"))
+    lines = ts._priced(records).where((F.col("country") != "") & (F.col("year") != ""))
+    got = exact_medians(lines, ["country", "year"], "price_value", buckets=8, exact_limit=20)
+    sql = f"""
+WITH {TRADE_LINES_SQL}
+SELECT t_country AS country, t_year AS year, count(*) AS rows, CAST(median(v_price) AS DOUBLE) AS median
+FROM trade WHERE t_country <> '' AND t_year <> '' AND v_price IS NOT NULL GROUP BY 1, 2"""
+    assert_same_rows(got, sf_mid, sql)
