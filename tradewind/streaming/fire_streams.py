@@ -5,7 +5,8 @@
   current extremes atomically.
 - Deduplicated readings: each micro-batch keeps the earliest copy of each
   reading in the batch and appends only readings not written by an earlier
-  batch; the output table itself is the record of readings already seen.
+  batch; the output table itself is the record of readings already seen,
+  partitioned by reading day so each check reads only the batch's days.
   Each batch writes its own ``batch=<id>`` folder with overwrite, so a batch
   replayed after a failure replaces its own partial output.
 - Hourly wind maxima: event-time windows on ``read_at`` with a watermark;
@@ -95,19 +96,29 @@ def streaming_wind_extremes_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def dedupe_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_root: str) -> None:
-    """Append the readings of one micro-batch that no earlier batch wrote."""
+    """Append the readings of one micro-batch that no earlier batch wrote.
+
+    Output is laid out as ``batch=<id>/read_date=<day>``. Only the days the
+    micro-batch holds are read back to find readings already written, so
+    the check costs the batch's own days, not the whole history.
+    """
     first_copies = keep_first(
         batch, READING_KEY, [F.col("received_at").asc(), F.col("reading_id").asc()]
-    )
+    ).withColumn("read_date", F.to_date("read_at"))
     fresh = first_copies
     if path_exists(spark, out_root):
+        days = [r["read_date"] for r in first_copies.select("read_date").distinct().collect()]
         seen = (
             spark.read.parquet(out_root)
-            .where(F.col("batch") < batch_id)
-            .select(*READING_KEY)
+            .where((F.col("batch") < batch_id) & F.col("read_date").isin(days))
+            .select(*READING_KEY, "read_date")
         )
-        fresh = first_copies.join(seen, READING_KEY, "left_anti")
-    fresh.write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/batch={batch_id}")
+        fresh = first_copies.join(seen, [*READING_KEY, "read_date"], "left_anti")
+    (
+        fresh.write.mode("overwrite")
+        .partitionBy("read_date")
+        .parquet(f"{out_root.rstrip('/')}/batch={batch_id}")
+    )
 
 
 def run_dedupe_stream(
