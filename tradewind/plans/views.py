@@ -17,7 +17,6 @@ from tradewind.functions.numbers import (
     int_value,
     long_value,
     positive_digits_long,
-    usable_wind,
 )
 from tradewind.functions.text import blank_to_empty, is_header
 
@@ -73,11 +72,6 @@ def trade_lines(records: DataFrame) -> DataFrame:
     )
 
 
-def fire_view(readings: DataFrame) -> DataFrame:
-    """Fire readings with ``wind_value``: the usable wind as a float, else null."""
-    return readings.withColumn("wind_value", usable_wind("wind"))
-
-
 # ---------------------------------------------------------------- SQL fragments
 #
 # DuckDB expressions with the same row rules, used to write the SQL
