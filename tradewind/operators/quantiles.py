@@ -4,14 +4,16 @@ A per-group window over all rows puts a whole group in one task, and Spark's
 ``percentile`` aggregate keeps every distinct value of a group in one buffer.
 Either breaks when one group holds a large share of the data. Instead:
 
-1. Rows are counted per (group, value), with partial aggregation before the
-   shuffle, so repeated values collapse. Each group's row count, distinct
-   value count, minimum and maximum follow from those counts.
-2. A group with at most ``exact_limit`` distinct values is settled in one
-   pass: a window over its distinct values (at most ``exact_limit`` rows)
-   accumulates the counts and picks the value whose cumulative range holds
-   the wanted rank.
-3. A larger group is narrowed first. Each round splits its current value
+1. Rows are counted per group and fixed coarse bucket (equal width in
+   ``asinh`` of the value), with partial aggregation before the shuffle.
+   That gives each group's row count and, from a window over the group's
+   buckets, the bucket holding each wanted rank, with its value range.
+2. A rank whose bucket holds at most ``exact_limit`` rows is settled in
+   one more pass: rows outside the bucket are dropped before the shuffle
+   (the ranges are broadcast), the rest are counted per distinct value, and
+   a window over those values picks the one whose cumulative range holds
+   the rank.
+3. A larger bucket is narrowed first. Each round splits its current value
    range into ``buckets`` buckets, equal-width in ``asinh`` of the value so
    heavy-tailed values (prices) narrow as fast as even ones, and counts rows
    per bucket with partial aggregation. A window over one group's bucket
@@ -83,6 +85,7 @@ def select_ranks(
     buckets: int = 4096,
     exact_limit: int = 200_000,
     max_rounds: int = 8,
+    coarse_scale: float = 64.0,
 ) -> DataFrame:
     """Exact value at each wanted rank of ``value`` within each group.
 
@@ -90,28 +93,31 @@ def select_ranks(
     count) giving a 1-based rank between 1 and ``n``. Returns ``keys``, ``n``,
     ``target`` and ``value`` (the value at that rank, ties counted as
     separate rows).
+
+    The first narrowing uses fixed buckets, ``coarse_scale`` per unit of
+    ``asinh(value)``, counted in the same pass that counts each group, so
+    most groups need no pass over the data between that and the exact one.
     """
     v = values.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    per_value = v.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_cnt"))
-    stats = per_value.groupBy(*keys).agg(
-        F.sum("_cnt").alias("n"),
-        F.min("_v").alias("_lo"),
-        F.max("_v").alias("_hi"),
-        F.count(F.lit(1)).alias("_size"),
+    coarse = F.floor(F.asinh(F.col("_v").cast("double")) * coarse_scale).cast("long")
+    hist = (
+        v.groupBy(*keys, coarse.alias("_b"))
+        .agg(
+            F.count(F.lit(1)).alias("_cnt"),
+            F.min("_v").alias("_lo"),
+            F.max("_v").alias("_hi"),
+        )
+        .withColumn("n", F.sum("_cnt").over(Window.partitionBy(*keys)))
     )
-    state = None
+    wanted = None
     for name, rank in ranks.items():
-        t = stats.select(
-            *keys,
-            "n",
-            F.lit(name).alias("target"),
-            rank.cast("long").alias("_r"),
-            "_lo",
-            "_hi",
-            "_size",
+        t = hist.withColumn("target", F.lit(name)).withColumn("_r", rank.cast("long"))
+        wanted = t if wanted is None else wanted.unionByName(t)
+    state = _materialize(
+        _pick(wanted, keys, "_b").select(
+            *keys, "n", "target", "_r", "_lo", "_hi", F.col("_cnt").alias("_size")
         )
-        state = t if state is None else state.unionByName(t)
-    state = _materialize(state)
+    )
 
     is_open = (F.col("_lo") != F.col("_hi")) & (F.col("_size") > exact_limit)
     for _ in range(max_rounds):
@@ -130,8 +136,9 @@ def select_ranks(
         state = _materialize(state.where(~is_open).unionByName(narrowed))
 
     ranges = checked_broadcast(state.drop("_size"))
-    cand = per_value.join(ranges, keys).where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
-    return _pick(cand, keys, "_v").select(*keys, "n", "target", F.col("_v").alias("value"))
+    cand = v.join(ranges, keys).where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
+    counted = cand.groupBy(*keys, "n", "target", "_r", "_v").agg(F.count(F.lit(1)).alias("_cnt"))
+    return _pick(counted, keys, "_v").select(*keys, "n", "target", F.col("_v").alias("value"))
 
 
 def exact_medians(values: DataFrame, keys: list[str], value: str, **options) -> DataFrame:
