@@ -10,8 +10,8 @@ whose only driver state is the k centres.
   so the median label is 0 and the best constant under absolute error is 0.
   The model predicts the median burned label of training fires for readings
   the classifier rates above a probability threshold, and 0 otherwise; the
-  threshold is chosen on a validation part of the training rows, including
-  "never", which reproduces the constant median.
+  threshold is chosen on a validation part of the training rows and must beat
+  the constant median clearly; otherwise the constant median is kept.
 - Weather regimes: exact Lloyd's k-means (k = 4) on standardized indices,
   from the four readings with the smallest ids, for a fixed number of rounds.
 - Trade value imputation: weight times the exact median price per kilogram
@@ -106,8 +106,14 @@ def fire_area_regression(
     readings: DataFrame,
     held_out: Column | None = None,
     thresholds: tuple[float, ...] = (0.5, 0.6, 0.7, 0.8, 0.9),
+    min_gain: float = 0.995,
 ) -> DataFrame:
-    """Predicted burned area for each held-out reading (hectares, at least 0)."""
+    """Predicted burned area for each held-out reading (hectares, at least 0).
+
+    A fire threshold replaces the constant median only when it lowers the
+    mean absolute error on held-back training rows to ``min_gain`` times the
+    constant's error or less.
+    """
     held = fire_held_out() if held_out is None else held_out
     data = (
         fire_features(readings)
@@ -138,11 +144,10 @@ def fire_area_regression(
         errors[t] = F.avg(F.abs(F.col("label") - pred))
     keys = list(errors)
     row = scored.agg(*[e.alias(f"e{i}") for i, e in enumerate(errors.values())]).first()
-    best = min(
-        range(len(keys)),
-        key=lambda i: (row[f"e{i}"] if row[f"e{i}"] is not None else float("inf"), i),
-    )
-    threshold = keys[best]
+    err = [row[f"e{i}"] if row[f"e{i}"] is not None else float("inf") for i in range(len(keys))]
+    best = min(range(1, len(keys)), key=lambda i: (err[i], i))
+    # A threshold must beat the constant median clearly on held-back rows.
+    threshold = keys[best] if err[best] <= min_gain * err[0] else None
 
     final = _fire_pipeline("fire").fit(train)
     fire_value = fire_label_median(train)
