@@ -41,6 +41,7 @@ from tradewind.sources.sinks import (
     composite_key_text,
     key_value_text,
     numbered_lines,
+    path_exists,
     write_lines,
     write_numbered_lines,
 )
@@ -263,8 +264,6 @@ def write_all_reports(spark: SparkSession, records: DataFrame, out_dir: str, **p
     Returns one row per report with the number of lines written, read back
     from the written folders.
     """
-    from tradewind.sources.sinks import path_exists
-
     reports = report_set(records, **params)
     targets = {name: f"{out_dir.rstrip('/')}/{name}" for name in reports}
     existing = [p for p in targets.values() if path_exists(spark, p)]
