@@ -42,3 +42,16 @@ def test_command_line_exit_status(spark, sf_small, tmp_path):
     assert cli.main(["reports", "--records", records, "--out", out]) == 1
     readings = os.path.join(sf_small, "fire_readings.parquet")
     assert cli.main(["wind", "--readings", readings, "--out", str(tmp_path / "wind")]) == 1
+
+
+def test_empty_report_writes_empty_folder(spark, sf_small, tmp_path):
+    records = spark.read.parquet(os.path.join(sf_small, "trade_records.parquet"))
+    out = str(tmp_path / "none")
+    summary = {
+        r["report"]: r["lines"]
+        for r in trade_reports.write_all_reports(spark, records, out, country="Atlantis").collect()
+    }
+    assert summary["country_transaction_count"] == 0
+    assert summary["country_year_price_range"] == 0
+    assert os.path.isdir(os.path.join(out, "country_transaction_count"))
+    assert summary["transactions_by_year"] > 0
