@@ -14,7 +14,7 @@ GOOD = "Atlantis;2016;010410;Goats;Export;100;10;items;5;01_live_animals"
 
 # Made-up delivered lines covering each preparation and validation case.
 LINES = [
-    (1, "﻿" + HEADER),
+    (1, "\ufeff" + HEADER),
     (2, GOOD + "\r"),
     (3, ""),
     (4, "#### end of extract ####"),

@@ -61,3 +61,30 @@ def test_rules_match_python(spark, texts):
         assert (row[5] is None and want is None) or row[5] == want
         assert row[6] == (t is not None and t.startswith("country_or_area"))
         assert row[7] == ((py_trim(t) or "").lower() == "nan")
+
+
+LINE_PIECES = st.sampled_from(
+    [";", ";;", "\r", "\ufeff", '"', "a", "Brazil", " 12 ", "country_or_area", "x;y", "", "\t"]
+)
+
+
+def py_split(line):
+    if line.endswith("\r"):
+        line = line[:-1]
+    if line.startswith("\ufeff"):
+        line = line[1:]
+    if line.startswith("country_or_area"):
+        return None
+    pieces = line.split(";")
+    return tuple((pieces + [None] * 10)[:10])
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.lists(LINE_PIECES, max_size=14).map("".join), min_size=1, max_size=25))
+def test_line_splitting_matches_python(spark, lines):
+    from tradewind.sources.delimited import TRADE_FIELDS, split_trade_lines
+
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "id int, line string")
+    got = {r["id"]: tuple(r[f] for f in TRADE_FIELDS) for r in split_trade_lines(df, "line", keep=("id",)).collect()}
+    want = {i: py_split(s) for i, s in enumerate(lines) if py_split(s) is not None}
+    assert got == want
