@@ -145,3 +145,27 @@ def test_hourly_max_drops_late_readings(spark, tmp_path):
         (r["hour_start"].hour, r["max_wind"]) for r in spark.read.parquet(out).collect()
     )
     assert got == [(0, 3.0)]
+
+
+def test_dedupe_batch_replay_is_idempotent(spark, tmp_path):
+    # Made-up readings: two copies of one reading, and one reading per day.
+    rows = [
+        (1, 7, "2016-03-01 10:00:00", "2016-03-01 10:05:00", "3.0"),
+        (2, 7, "2016-03-01 10:00:00", "2016-03-01 12:00:00", "3.0"),
+        (3, 7, "2016-03-02 11:00:00", "2016-03-02 11:01:00", "4.0"),
+    ]
+    schema = "reading_id long, station_id long, read_at string, received_at string, wind string"
+    df = spark.createDataFrame(rows, schema).select(
+        "reading_id",
+        "station_id",
+        F.to_timestamp_ntz("read_at").alias("read_at"),
+        F.to_timestamp_ntz("received_at").alias("received_at"),
+        "wind",
+    )
+    out = str(tmp_path / "out")
+    first = df.where("reading_id <= 2")
+    fs.dedupe_batch(spark, first, 0, out)
+    fs.dedupe_batch(spark, first, 0, out)
+    fs.dedupe_batch(spark, df, 1, out)
+    got = sorted(r["reading_id"] for r in fs.deduplicated_output(spark, out, df.columns).collect())
+    assert got == [1, 3]

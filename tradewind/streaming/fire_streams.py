@@ -6,9 +6,9 @@
 - Deduplicated readings: each micro-batch keeps the earliest copy of each
   reading in the batch and appends only readings not written by an earlier
   batch; the output table itself is the record of readings already seen,
-  partitioned by reading day so each check reads only the batch's days.
-  Each batch writes its own ``batch=<id>`` folder with overwrite, so a batch
-  replayed after a failure replaces its own partial output.
+  partitioned by reading day so each check lists and reads only the batch's
+  days. Each batch overwrites only its own ``read_date=<day>/batch=<id>``
+  partitions, so a batch replayed after a failure replaces its own output.
 - Hourly wind maxima: event-time windows on ``read_at`` with a watermark;
   an hour is emitted once the watermark passes its end, and readings that
   arrive after that are dropped.
@@ -98,26 +98,34 @@ def streaming_wind_extremes_job(spark: SparkSession, tables_dir: str) -> DataFra
 def dedupe_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_root: str) -> None:
     """Append the readings of one micro-batch that no earlier batch wrote.
 
-    Output is laid out as ``batch=<id>/read_date=<day>``. Only the days the
-    micro-batch holds are read back to find readings already written, so
-    the check costs the batch's own days, not the whole history.
+    Output is laid out as ``read_date=<day>/batch=<id>``. Only the folders
+    of the days the micro-batch holds are listed and read back to find
+    readings already written, so the check costs the batch's own days, not
+    the whole history. The batch is written with dynamic partition
+    overwrite, so a replay after a failure replaces only its own partitions.
     """
     first_copies = keep_first(
         batch, READING_KEY, [F.col("received_at").asc(), F.col("reading_id").asc()]
     ).withColumn("read_date", F.to_date("read_at"))
+    root = out_root.rstrip("/")
+    days = [r["read_date"] for r in first_copies.select("read_date").distinct().collect()]
+    folders = [f"{root}/read_date={d.isoformat()}" for d in days if d is not None]
+    existing = [f for f in folders if path_exists(spark, f)]
     fresh = first_copies
-    if path_exists(spark, out_root):
-        days = [r["read_date"] for r in first_copies.select("read_date").distinct().collect()]
+    if existing:
         seen = (
-            spark.read.parquet(out_root)
-            .where((F.col("batch") < batch_id) & F.col("read_date").isin(days))
-            .select(*READING_KEY, "read_date")
+            spark.read.option("basePath", root)
+            .parquet(*existing)
+            .where(F.col("batch") < batch_id)
+            .select(*READING_KEY)
         )
-        fresh = first_copies.join(seen, [*READING_KEY, "read_date"], "left_anti")
+        fresh = first_copies.join(seen, READING_KEY, "left_anti")
     (
-        fresh.write.mode("overwrite")
-        .partitionBy("read_date")
-        .parquet(f"{out_root.rstrip('/')}/batch={batch_id}")
+        fresh.withColumn("batch", F.lit(batch_id))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("read_date", "batch")
+        .parquet(root)
     )
 
 
