@@ -41,3 +41,19 @@ def test_keep_first_limits_before_the_shuffle(spark, sf_mid):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_name_normalization_runs_on_aggregated_rows(spark, sf_mid):
+    from tradewind.plans import areas
+
+    for job in (areas.transactions_by_region_job, areas.country_name_variants_job):
+        plan = _plan(job(spark, sf_mid))
+        lines = plan.splitlines()
+        for i, line in enumerate(lines):
+            if "ArrowEvalPython" not in line:
+                continue
+            below = "\n".join(lines[i + 1 :])
+            scan = below.find("trade_records")
+            if scan < 0:
+                continue
+            assert "HashAggregate" in below[:scan]
