@@ -43,17 +43,31 @@ def test_keep_first_limits_before_the_shuffle(spark, sf_mid):
     assert "WindowGroupLimit" in plan
 
 
+def _walk(node):
+    yield node
+    children = node.children()
+    for i in range(children.size()):
+        yield from _walk(children.apply(i))
+
+
 def test_name_normalization_runs_on_aggregated_rows(spark, sf_mid):
     from tradewind.plans import areas
 
-    for job in (areas.transactions_by_region_job, areas.country_name_variants_job):
-        plan = _plan(job(spark, sf_mid))
-        lines = plan.splitlines()
-        for i, line in enumerate(lines):
-            if "ArrowEvalPython" not in line:
-                continue
-            below = "\n".join(lines[i + 1 :])
-            scan = below.find("trade_records")
-            if scan < 0:
+    for job in (
+        areas.transactions_by_region_job,
+        areas.country_name_variants_job,
+        areas.unmatched_country_names_job,
+        areas.area_average_price_by_year_job,
+        areas.category_balance_by_region_job,
+    ):
+        root = job(spark, sf_mid)._jdf.queryExecution().sparkPlan()
+        checked = 0
+        for node in _walk(root):
+            if node.nodeName() != "ArrowEvalPython":
                 continue
-            assert "HashAggregate" in below[:scan]
+            below = list(_walk(node))
+            scans = [n.verboseStringWithOperatorId() for n in below if "Scan" in n.nodeName()]
+            if any("trade_records" in text for text in scans):
+                assert any(n.nodeName() == "HashAggregate" for n in below)
+                checked += 1
+        assert checked >= 1
