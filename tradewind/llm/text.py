@@ -27,3 +27,8 @@ def saved(df: DataFrame) -> DataFrame:
     """The rows written to the session's shared checkpoint folder and read back."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def beside(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """A saved table of narrow rows to join with: broadcast up to ``most_rows``, else shuffled."""
+    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
