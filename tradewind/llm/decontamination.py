@@ -38,10 +38,7 @@ def _seeds(df: DataFrame, *keys: str) -> DataFrame:
 def _best_stretch(equal: Column) -> Column:
     """The best-scoring stretch of an array of booleans: score, first, last (numbers from 0)."""
     zero = F.lit(0)
-    start = F.struct(
-        zero.alias("i"), zero.alias("run"), zero.alias("begin"),
-        zero.alias("score"), zero.alias("first"), zero.alias("last"),
-    )
+    start = F.struct(*[zero.alias(x) for x in ("i", "run", "begin", "score", "first", "last")])
 
     def step(acc: Column, same: Column) -> Column:
         begin = F.when(acc.run > 0, acc.begin).otherwise(acc.i)
@@ -72,8 +69,12 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     split = documents.select(
         "doc_id", F.xxhash64("text").alias("text_hash"), words(F.col("text")).alias("words")
     )
+    # Seeds that would reach past the end of an item are left out: they hash fewer words.
+    long_enough = items.where(F.size("words") >= LEAST).select("item_id", "words", F.size("words").alias("n"))
     seeds = saved(
-        _seeds(items.where(F.size("words") >= LEAST), "item_id").withColumnRenamed("at", "item_at")
+        _seeds(long_enough, "item_id", "n")
+        .where(F.col("at") < F.col("n") - max(map(max, MASKS)))
+        .select("item_id", "seed", F.col("at").alias("item_at"))
     )
     shifts = saved(
         _seeds(split, "doc_id", "text_hash")
@@ -83,11 +84,13 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     aligned = (
         documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-        .join(beside(shifts.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})),
-              F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")))
+        .join(
+            beside(shifts.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})),
+            F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")),
+        )
         .select("doc_id", "text_hash", "item_id", "shift", words(F.col("text")).alias("doc_words"))
         .join(beside(items), "item_id")
-    )
+    )
     begin = F.greatest("shift", F.lit(0))
     most = F.size("words")
     equal = F.zip_with(
