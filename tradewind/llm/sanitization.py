@@ -141,18 +141,35 @@ def _disclosing_words(documents: DataFrame, near: DataFrame) -> DataFrame:
     discloses log(N s / (n m)) of the entity's log(N / m).
     """
     together = near.groupBy("entity", "term", "text_hash").agg(F.max("copies").alias("copies"))
-    pairs = saved(
-        together.groupBy("entity", "term")
-        .agg(F.count("*").alias("texts"), F.sum("copies").alias("both"))
-        .where(F.col("texts") >= MIN_TEXTS)
-    )
-    terms = saved(pairs.select("term").distinct())
     entities = (
         near.groupBy("entity", "text_hash")
         .agg(F.max("copies").alias("copies"))
         .groupBy("entity")
         .agg(F.sum("copies").alias("with_entity"))
     )
+    near_any = (
+        near.groupBy("term", "text_hash")
+        .agg(F.max("copies").alias("copies"))
+        .groupBy("term")
+        .agg(F.sum("copies").alias("near_any"))
+    )
+    total = F.lit(float(documents.count()))
+
+    def discloses(with_term: str) -> Column:
+        told = F.log(total * F.col("both") / (F.col(with_term) * F.col("with_entity")))
+        return told >= DISCLOSURE * F.log(total / F.col("with_entity"))
+
+    # A word is in at least as many documents as it is near any entity in. Common words fail
+    # by that alone, and only the rest are counted in the whole corpus.
+    pairs = saved(
+        together.groupBy("entity", "term")
+        .agg(F.count("*").alias("texts"), F.sum("copies").alias("both"))
+        .where(F.col("texts") >= MIN_TEXTS)
+        .join(entities, "entity")
+        .join(near_any, "term")
+        .where((F.col("with_entity") < total) & discloses("near_any"))
+    )
+    terms = saved(pairs.select("term").distinct())
     spoken = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(NEAR_WORD), F.lit(0)))
     with_term = (
         documents.select(F.explode(spoken).alias("term"))
@@ -160,15 +177,7 @@ def _disclosing_words(documents: DataFrame, near: DataFrame) -> DataFrame:
         .groupBy("term")
         .agg(F.count("*").alias("with_term"))
     )
-    total = F.lit(float(documents.count()))
-    told = F.log(total * F.col("both") / (F.col("with_term") * F.col("with_entity")))
-    return (
-        pairs.join(with_term, "term")
-        .join(entities, "entity")
-        .where(F.col("with_entity") < total)
-        .where(told >= DISCLOSURE * F.log(total / F.col("with_entity")))
-        .select("entity", "term")
-    )
+    return pairs.join(with_term, "term").where(discloses("with_term")).select("entity", "term")
 
 
 def disclosures(documents: DataFrame) -> DataFrame:
