@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import statistics
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -25,13 +26,13 @@ def _skewed_rows(n_hot=20_000, n_cold=300, seed=3):
     return rows
 
 
-def test_select_ranks_with_narrowing_rounds(spark):
+def test_select_ranks_with_wide_buckets(spark):
     rows = _skewed_rows()
     df = spark.createDataFrame(rows, "g string, v long")
     ranks = {"p10": F.ceil(F.col("n") * 0.1), "p50": F.ceil(F.col("n") * 0.5), "top": F.col("n")}
     got = {
         (r["g"], r["target"]): r["value"]
-        for r in select_ranks(df, ["g"], "v", ranks, buckets=16, exact_limit=50).collect()
+        for r in select_ranks(df, ["g"], "v", ranks, per_unit=1).collect()
     }
     by_group: dict[str, list[int]] = {}
     for g, v in rows:
@@ -89,9 +90,21 @@ def test_medians_with_rounds_on_real_prices(spark, sf_mid):
 
     records = spark.read.parquet(os.path.join(sf_mid, "trade_records.parquet"))
     lines = ts._priced(records).where((F.col("country") != "") & (F.col("year") != ""))
-    got = exact_medians(lines, ["country", "year"], "price_value", buckets=8, exact_limit=20)
+    got = exact_medians(lines, ["country", "year"], "price_value", per_unit=1)
     sql = f"""
 WITH {TRADE_LINES_SQL}
 SELECT t_country AS country, t_year AS year, count(*) AS rows, CAST(median(v_price) AS DOUBLE) AS median
 FROM trade WHERE t_country <> '' AND t_year <> '' AND v_price IS NOT NULL GROUP BY 1, 2"""
     assert_same_rows(got, sf_mid, sql)
+
+
+def test_medians_of_negative_mixed_and_huge_doubles(spark):
+    draw = random.Random(4)
+    groups = {
+        "negative": [draw.uniform(-2e7, -5e6) for _ in range(501)],
+        "mixed": [draw.uniform(-1, 1) * 10 ** draw.randint(-5, 15) for _ in range(400)],
+        "huge": [draw.choice((-1, 1)) * 10.0 ** draw.randint(290, 307) for _ in range(301)],
+    }
+    df = spark.createDataFrame([(g, v) for g, vs in groups.items() for v in vs], "g string, v double")
+    got = {r["g"]: r["median"] for r in exact_medians(df, ["g"], "v").collect()}
+    assert got == {g: statistics.median(vs) for g, vs in groups.items()}

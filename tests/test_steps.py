@@ -148,3 +148,16 @@ def test_failing_drops_never_reach_history(spark, sf_mid, tmp_path):
 def test_quality_reasons_cover_every_line(records):
     total = trade_summaries.trade_record_quality(records).agg(F.sum("rows")).first()[0]
     assert total == records.count()
+
+
+def test_unfinished_version_is_never_read(spark, tmp_path):
+    root = str(tmp_path / "table")
+    assert read_current(spark, root) is None
+    stopped = publish(spark, spark.range(3), root)
+    (tmp_path / "table" / stopped.rsplit("/", 1)[1] / "_SUCCESS").unlink()  # as if stopped before the last step
+    assert read_current(spark, root) is None
+    publish(spark, spark.range(4), root)
+    later = publish(spark, spark.range(5), root)
+    assert read_current(spark, root).count() == 5
+    (tmp_path / "table" / later.rsplit("/", 1)[1] / "_SUCCESS").unlink()
+    assert read_current(spark, root).count() == 4

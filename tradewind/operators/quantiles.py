@@ -2,33 +2,15 @@
 
 A per-group window over all rows puts a whole group in one task, and Spark's
 ``percentile`` aggregate keeps every distinct value of a group in one buffer.
-Either breaks when one group holds a large share of the data. Instead:
-
-1. Rows are counted per group and fixed coarse bucket (equal width in
-   ``asinh`` of the value), with partial aggregation before the shuffle.
-   That gives each group's row count and, from a window over the group's
-   buckets, the bucket holding each wanted rank, with its value range.
-2. A rank whose bucket holds at most ``exact_limit`` rows is settled in
-   one more pass: rows outside the bucket are dropped before the shuffle
-   (the ranges are broadcast), the rest are counted per distinct value, and
-   a window over those values picks the one whose cumulative range holds
-   the rank.
-3. A larger bucket is narrowed first. Each round splits its current value
-   range into ``buckets`` buckets, equal-width in ``asinh`` of the value so
-   heavy-tailed values (prices) narrow as fast as even ones, and counts rows
-   per bucket with partial aggregation. A window over one group's bucket
-   counts (at most ``buckets`` rows) finds the bucket holding the rank; its
-   own minimum and maximum become the new range and the rank becomes the
-   rank within it. Rounds stop once every range holds at most
-   ``exact_limit`` rows or a single value; step 2 finishes.
-
-Every shuffle carries counts, every window is bounded by ``buckets`` or
-``exact_limit`` rows, and the per-group state (one row per group and wanted
-rank) is broadcast to the data after a size check, so a group holding a
-large share of the rows is never routed to one task by a join. The state is
-checkpointed after each round when the session has a checkpoint folder,
-which cuts the lineage between rounds. Values must be non-null longs or
-doubles without NaN.
+Either breaks when one group holds a large share of the data. Instead, rows
+are counted per group, bucket and value. Buckets keep the order of the values:
+they are equally wide in the signed logarithm. A window over one group's bucket
+totals finds the bucket that holds a wanted rank, and a window over that
+bucket's counted values finds the value.
+
+The counts are joined with the wanted buckets on group and bucket, so a large
+group is spread over as many tasks as it has buckets, and the plan is the same
+for few and many groups. Values must be longs or doubles without NaN.
 """
 
 from __future__ import annotations
@@ -36,44 +18,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradewind.operators.joins import checked_broadcast
-
-_ROWS_UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
+# Buckets per unit of the natural logarithm: each is about 0.4% wide.
+BUCKETS_PER_UNIT = 256
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Write the small state to the checkpoint folder, computing it once.
-
-    The state is held in memory while it is written, since writing an
-    uncached checkpoint computes it a second time.
-    """
-    if not df.sparkSession.sparkContext.getCheckpointDir():
-        return df
-    held = df.persist()
-    try:
-        return held.checkpoint(eager=True)
-    finally:
-        held.unpersist()
+def value_bucket(value: Column, per_unit: int = BUCKETS_PER_UNIT) -> Column:
+    """A number that never falls as the value rises."""
+    v = value.cast("double")
+    scaled = F.signum(v) * F.log1p(F.abs(v)) * per_unit
+    most = F.lit(710.0 * per_unit)  # log1p of the largest double is below 710
+    return F.floor(F.greatest(F.least(scaled, most), -most)).cast("long")
 
 
 def _pick(counted: DataFrame, keys: list[str], order: str) -> DataFrame:
-    """Rows of ``counted`` whose cumulative count range covers ``_r``."""
-    w = Window.partitionBy(*keys, "target").orderBy(order).rowsBetween(*_ROWS_UP_TO_HERE)
-    with_cum = counted.withColumn("_cum", F.sum("_cnt").over(w))
-    before = F.col("_cum") - F.col("_cnt")
-    return with_cum.where((before < F.col("_r")) & (F.col("_r") <= F.col("_cum"))).withColumn(
-        "_r", F.col("_r") - before
+    """Rows of ``counted`` whose cumulative count range covers the rank ``_r``."""
+    up_to_here = (
+        Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     )
-
-
-def _bucket(buckets: int) -> Column:
-    lo = F.asinh(F.col("_lo").cast("double"))
-    width = F.asinh(F.col("_hi").cast("double")) - lo
-    scaled = (F.asinh(F.col("_v").cast("double")) - lo) / width * buckets
+    before = F.sum("_cnt").over(up_to_here) - F.col("_cnt")
     return (
-        F.when(width > 0, F.least(F.greatest(F.floor(scaled), F.lit(0)), F.lit(buckets - 1)))
-        .otherwise(F.lit(0))
-        .cast("long")
+        counted.withColumn("_before", before)
+        .where((F.col("_before") < F.col("_r")) & (F.col("_r") <= F.col("_before") + F.col("_cnt")))
+        .withColumn("_r", F.col("_r") - F.col("_before"))
     )
 
 
@@ -82,63 +48,35 @@ def select_ranks(
     keys: list[str],
     value: str,
     ranks: dict[str, Column],
-    buckets: int = 4096,
-    exact_limit: int = 200_000,
-    max_rounds: int = 8,
-    coarse_scale: float = 64.0,
+    per_unit: int = BUCKETS_PER_UNIT,
 ) -> DataFrame:
     """Exact value at each wanted rank of ``value`` within each group.
 
     ``ranks`` maps a target name to an expression of ``n`` (the group's row
     count) giving a 1-based rank between 1 and ``n``. Returns ``keys``, ``n``,
-    ``target`` and ``value`` (the value at that rank, ties counted as
-    separate rows).
-
-    The first narrowing uses fixed buckets, ``coarse_scale`` per unit of
-    ``asinh(value)``, counted in the same pass that counts each group, so
-    most groups need no pass over the data between that and the exact one.
+    ``target`` and ``value`` (the value at that rank, ties counted as separate
+    rows). Null values are skipped; groups with a null key are left out.
     """
-    v = values.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    coarse = F.floor(F.asinh(F.col("_v").cast("double")) * coarse_scale).cast("long")
-    hist = (
-        v.groupBy(*keys, coarse.alias("_b"))
-        .agg(
-            F.count(F.lit(1)).alias("_cnt"),
-            F.min("_v").alias("_lo"),
-            F.max("_v").alias("_hi"),
-        )
+    counted = (
+        values.select(*keys, F.col(value).alias("_v"))
+        .where(F.col("_v").isNotNull())
+        .groupBy(*keys, value_bucket(F.col("_v"), per_unit).alias("_b"), "_v")
+        .agg(F.count(F.lit(1)).alias("_cnt"))
+    )
+    totals = (
+        counted.groupBy(*keys, "_b")
+        .agg(F.sum("_cnt").alias("_cnt"))
         .withColumn("n", F.sum("_cnt").over(Window.partitionBy(*keys)))
     )
-    wanted = None
-    for name, rank in ranks.items():
-        t = hist.withColumn("target", F.lit(name)).withColumn("_r", rank.cast("long"))
-        wanted = t if wanted is None else wanted.unionByName(t)
-    state = _materialize(
-        _pick(wanted, keys, "_b").select(
-            *keys, "n", "target", "_r", "_lo", "_hi", F.col("_cnt").alias("_size")
-        )
+    targets = F.array(
+        *[F.struct(F.lit(t).alias("target"), r.cast("long").alias("_r")) for t, r in ranks.items()]
+    )
+    wanted = _pick(
+        totals.select("*", F.inline(targets)), [*keys, "target"], "_b"
+    ).select(*keys, "_b", "n", "target", "_r")
+    return _pick(counted.join(wanted, [*keys, "_b"]), [*keys, "target"], "_v").select(
+        *keys, "n", "target", F.col("_v").alias("value")
     )
-
-    is_open = (F.col("_lo") != F.col("_hi")) & (F.col("_size") > exact_limit)
-    for _ in range(max_rounds):
-        if state.where(is_open).limit(1).count() == 0:
-            break
-        open_ranges = checked_broadcast(state.where(is_open).drop("_size"))
-        cand = v.join(open_ranges, keys).where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
-        counted = cand.groupBy(*keys, "n", "target", "_r", _bucket(buckets).alias("_b")).agg(
-            F.count(F.lit(1)).alias("_cnt"),
-            F.min("_v").alias("_lo"),
-            F.max("_v").alias("_hi"),
-        )
-        narrowed = _pick(counted, keys, "_b").select(
-            *keys, "n", "target", "_r", "_lo", "_hi", F.col("_cnt").alias("_size")
-        )
-        state = _materialize(state.where(~is_open).unionByName(narrowed))
-
-    ranges = checked_broadcast(state.drop("_size"))
-    cand = v.join(ranges, keys).where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
-    counted = cand.groupBy(*keys, "n", "target", "_r", "_v").agg(F.count(F.lit(1)).alias("_cnt"))
-    return _pick(counted, keys, "_v").select(*keys, "n", "target", F.col("_v").alias("value"))
 
 
 def exact_medians(values: DataFrame, keys: list[str], value: str, **options) -> DataFrame:

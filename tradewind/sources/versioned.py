@@ -3,42 +3,33 @@
 Overwriting a Parquet folder in place deletes the old files before the new
 ones exist, so a reader (or a job that dies half way) can see a missing or
 partial table. A versioned table instead writes every new state to a fresh
-``version-<n>-<id>`` sub-folder and then publishes it by writing the name of
-that folder to a ``_CURRENT`` pointer (a small file written beside it and
-renamed into place). Readers follow the pointer; an unpublished version is
-never read. Old versions stay until the owner removes them.
+``version-<number>-<id>`` sub-folder. Spark marks a folder as complete with a
+``_SUCCESS`` file as its last step, and readers take the complete version with
+the highest number. A table is therefore published by one step, and a run that
+stops before it leaves the last version in place. Old versions stay until the
+owner removes them.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-POINTER = "_CURRENT"
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark._jsparkSession.sessionState().newHadoopConf()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, p.getFileSystem(conf), p
+def _complete_versions(spark: SparkSession, root: str) -> list[str]:
+    """Names of the complete versions of the table at ``root``, oldest first."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    base = path(root)
+    fs = base.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    found = fs.globStatus(path(base, "version-*/_SUCCESS"))
+    return sorted(f.getPath().getParent().getName() for f in found or [])
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
     """Folder of the published version of the table at ``root``, or None."""
-    jvm, fs, base = _fs(spark, root)
-    pointer = jvm.org.apache.hadoop.fs.Path(base, POINTER)
-    if not fs.exists(pointer):
-        return None
-    stream = fs.open(pointer)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        name = reader.readLine()
-    finally:
-        stream.close()
-    return f"{root.rstrip('/')}/{name.strip()}"
+    versions = _complete_versions(spark, root)
+    return f"{root.rstrip('/')}/{versions[-1]}" if versions else None
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
@@ -48,20 +39,10 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def publish(spark: SparkSession, df: DataFrame, root: str) -> str:
-    """Write ``df`` as a new version of the table at ``root`` and publish it."""
-    name = f"version-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
-    folder = f"{root.rstrip('/')}/{name}"
-    df.write.mode("errorifexists").parquet(folder)
-    jvm, fs, base = _fs(spark, root)
-    tmp = jvm.org.apache.hadoop.fs.Path(base, f"_pointer-{uuid.uuid4().hex}")
-    out = fs.create(tmp, False)
-    try:
-        out.write(bytearray(name.encode("utf-8")))
-    finally:
-        out.close()
-    pointer = jvm.org.apache.hadoop.fs.Path(base, POINTER)
-    if fs.exists(pointer):
-        fs.delete(pointer, False)
-    if not fs.rename(tmp, pointer):
-        raise IOError(f"could not publish {folder}")
+    """Write ``df`` as a new version of the table at ``root``, which publishes it."""
+    versions = _complete_versions(spark, root)
+    number = int(versions[-1].split("-")[1]) + 1 if versions else 1
+    folder = f"{root.rstrip('/')}/version-{number:015d}-{uuid.uuid4().hex[:12]}"
+    writer = df.write.mode("errorifexists")
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
     return folder
