@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tradewind.plans import drops, models
 
 HEADER = "country_or_area;year;commodity_code;commodity;flow;price;weight;unit;amount;category"
-GOOD = "Atlantis;2016;010410;Goats;Export;100;10;items;5;01_live_animals"
+GOOD = "Atlantis;2016;940511;Lamps;Export;100;10;items;5;05_lamps_and_fittings"
 
 # Made-up delivered lines covering each preparation and validation case.
 LINES = [
@@ -19,12 +19,12 @@ LINES = [
     (3, ""),
     (4, "#### end of extract ####"),
     (5, GOOD + ";extra"),
-    (6, " ;2016;010410;Goats;Export;100;10;items;5;x"),
-    (7, "Atlantis;16;010410;Goats;Export;100;10;items;5;x"),
-    (8, "Atlantis;2016;010410;Goats;Sideways;100;10;items;5;x"),
-    (9, "Atlantis;2016;010410;Goats; export ;9223372036854775808;10;items;5;x"),
-    (10, 'Atlantis;2016;010410;"Goats; live";Export;100;10;items;5;x'),
-    (11, "Atlantis;2016;010410;Goats;RE-IMPORT; -5 ;;;;"),
+    (6, " ;2016;940511;Lamps;Export;100;10;items;5;x"),
+    (7, "Atlantis;16;940511;Lamps;Export;100;10;items;5;x"),
+    (8, "Atlantis;2016;940511;Lamps;Sideways;100;10;items;5;x"),
+    (9, "Atlantis;2016;940511;Lamps; export ;9223372036854775808;10;items;5;x"),
+    (10, 'Atlantis;2016;940511;"Lamps; brass";Export;100;10;items;5;x'),
+    (11, "Atlantis;2016;940511;Lamps;RE-IMPORT; -5 ;;;;"),
     (12, HEADER + "\r"),
 ]
 
@@ -40,11 +40,11 @@ def _drops(spark):
 def test_parse(spark):
     parsed = {r["line_no"]: r for r in drops.parse_trade_drops(_drops(spark)).collect()}
     assert set(parsed) == {2, 3, 4, 5, 6, 7, 8, 9, 10, 11}
-    assert parsed[2]["category"] == "01_live_animals"
+    assert parsed[2]["category"] == "05_lamps_and_fittings"
     assert parsed[3]["country_or_area"] == "" and parsed[3]["year"] is None
     assert parsed[4]["country_or_area"] == "#### end of extract ####" and parsed[4]["category"] is None
-    assert parsed[5]["category"] == "01_live_animals"
-    assert parsed[10]["commodity"] == '"Goats' and parsed[10]["flow"] == ' live"'
+    assert parsed[5]["category"] == "05_lamps_and_fittings"
+    assert parsed[10]["commodity"] == '"Lamps' and parsed[10]["flow"] == ' brass"'
     assert parsed[11]["price"] == " -5 " and parsed[11]["category"] == ""
 
 

@@ -14,8 +14,8 @@ from tradewind.sources.delimited import read_trade_text
 
 EDGE_LINES = [
     "country_or_area;year;commodity_code;commodity;flow;price;weight;unit;amount;category",
-    "Brazil;2016;010410;Goats, live;Export;100;10;items;5;01_live_animals",
-    " bRAZIL ;2016;010410;Goats, live; export ;301;10;items;7;01_live_animals",
+    "Brazil;2016;940511;Lamps, brass;Export;100;10;items;5;05_lamps_and_fittings",
+    " bRAZIL ;2016;940511;Lamps, brass; export ;301;10;items;7;05_lamps_and_fittings",
     "Brazil;2016;TOTAL;All;Import;3000000000;;none;;all_commodities",
     "Brazil;2016;100110;Wheat;Re-Export;5;1;kg;1;10_cereals",
     "Brazil;2015;100110;Wheat;Export;12.5;1;kg;2.5;10_cereals",
@@ -57,7 +57,7 @@ def test_country_count(edge):
 def test_count_reports(edge):
     assert rows(tr.transactions_by_year(edge)) == [("2014", 1), ("2015", 3), ("2016", 9)]
     assert rows(tr.transactions_by_category(edge)) == [
-        ("01_live_animals", 2),
+        ("05_lamps_and_fittings", 2),
         ("10_cereals", 8),
         ("9", 1),
         ("all_commodities", 1),

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tradewind.operators.quantiles import select_ranks
 from tradewind.plans.views import load, trade_lines
 
 DISTINCT_RSD = 0.01
@@ -36,20 +37,16 @@ def approx_distinct_commodities_by_country(records: DataFrame) -> DataFrame:
 
 
 def approx_price_quantiles_by_flow(records: DataFrame) -> DataFrame:
-    """Exact line count and approximate 50th, 90th and 99th percentile price per flow."""
+    """Line count and 50th, 90th and 99th percentile price per flow, each a price of the flow."""
     lines = trade_lines(records).where(
         F.col("canonical_flow").isNotNull() & F.col("price_value").isNotNull()
     )
-    q = F.percentile_approx("price_value", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    agg = lines.groupBy(F.col("canonical_flow").alias("flow")).agg(
-        F.count(F.lit(1)).alias("rows"), q.alias("_q")
-    )
-    return agg.select(
-        "flow",
-        "rows",
-        F.col("_q")[0].cast("long").alias("p50"),
-        F.col("_q")[1].cast("long").alias("p90"),
-        F.col("_q")[2].cast("long").alias("p99"),
+    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    ranks = {name: F.greatest(F.ceil(F.col("n") * q), F.lit(1)) for name, q in shares.items()}
+    picked = select_ranks(lines.withColumnRenamed("canonical_flow", "_f"), ["_f"], "price_value", ranks)
+    return picked.groupBy(F.col("_f").alias("flow")).agg(
+        F.max("n").alias("rows"),
+        *[F.max(F.when(F.col("target") == name, F.col("value"))).alias(name) for name in shares],
     )
 
 

@@ -83,7 +83,8 @@ def wind_extremes(readings: DataFrame) -> DataFrame:
     give no output. The maximum starts from the data, not from the smallest
     positive float.
     """
-    values = readings.select(strict_wind().alias("wind_value")).where(
+    reading_id = "reading_id" if "reading_id" in readings.columns else F.lit(None)
+    values = readings.select(strict_wind("wind", reading_id).alias("wind_value")).where(
         ~F.isnan("wind_value")
     )
     return _extremes_rows(values, "wind_value")

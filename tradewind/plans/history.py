@@ -121,14 +121,16 @@ def merge_drops_into_history(records: DataFrame, drops: DataFrame) -> DataFrame:
     Candidates are the non-header history rows (version time ``loaded_at``)
     and the parsed delivered lines (version time ``arrived_at``). The latest
     version wins; on a tie a delivered line beats a history row, then the
-    larger id. Applying the same drops to the result again changes nothing.
+    larger id. ``records`` is the landed history or the result of an earlier
+    merge; applying the same drops to the result again changes nothing.
     """
+    merged_before = "version_at" in records.columns
     history = records.where(~is_header("country_or_area")).select(
         "source_file",
         "line_no",
-        F.col("loaded_at").alias("version_at"),
-        F.lit("history").alias("origin"),
-        F.col("record_id").alias("source_id"),
+        F.col("version_at" if merged_before else "loaded_at").alias("version_at"),
+        (F.col("origin") if merged_before else F.lit("history")).alias("origin"),
+        F.col("source_id" if merged_before else "record_id").alias("source_id"),
         *TRADE_FIELDS,
     )
     delivered = parse_trade_drops(drops).select(

@@ -183,7 +183,7 @@ def fire_weather_clusters(readings: DataFrame, k: int = 4, rounds: int = 20) ->
     ).first()
     z = rows.select(
         "reading_id",
-        *[((F.col(c) - F.lit(stats[f"m_{c}"])) / F.lit(stats[f"s_{c}"])).alias(c) for c in feats],
+        *[((F.col(c) - F.lit(stats[f"m_{c}"])) / F.lit(stats[f"s_{c}"] or 1.0)).alias(c) for c in feats],
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         seeds = z.orderBy("reading_id").limit(k).collect()
@@ -262,12 +262,13 @@ def trade_value_imputation(records: DataFrame, held_out: Column | None = None) -
     )
     targets = lines.where(~priced | F.col("_held")).withColumn("_all", F.lit(1))
     scored = targets.join(per_code, "code", "left").join(F.broadcast(overall), "_all", "left")
-    unit = F.coalesce(F.col("code_median"), F.col("overall_median"))
+    nothing = F.raise_error(F.lit("no training line has a price and a weight")).cast("double")
+    unit = F.coalesce(F.col("code_median"), F.col("overall_median"), nothing)
     return scored.select(
         "record_id",
         (F.col("weight") * unit).alias("predicted_price"),
         (priced & F.col("_held")).alias("held_out"),
-    ).where(F.col("predicted_price") > 0)
+    )
 
 
 # ---------------------------------------------------------------- export profiles
@@ -281,8 +282,8 @@ def country_export_profile_clusters(records: DataFrame, k: int = 4, seed: int =
     country's export total and its largest category.
     """
     shares = category_share_of_exports(records).where(F.col("share").isNotNull())
-    wide = shares.groupBy("country").pivot("category").agg(F.first("share")).na.fill(0.0)
-    categories = [c for c in wide.columns if c != "country"]
+    categories = [r["category"] for r in shares.select("category").distinct().orderBy("category").collect()]
+    wide = shares.groupBy("country").pivot("category", categories).agg(F.first("share")).na.fill(0.0)
     vectors = VectorAssembler(inputCols=categories, outputCol="features").transform(wide)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
     clustered = model.transform(vectors).select("country", F.col("cluster").cast("int"))

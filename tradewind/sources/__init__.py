@@ -1,13 +1,5 @@
 """Readers for the stored tables and raw delimited text, and report writers."""
 
-from tradewind.sources.tables import (
-    read_fire_readings,
-    read_fire_stations,
-    read_table,
-    read_trade_areas,
-    read_trade_drops,
-    read_trade_records,
-)
 from tradewind.sources.delimited import (
     FIRE_FIELDS,
     TRADE_FIELDS,
@@ -28,13 +20,7 @@ __all__ = [
     "TRADE_FIELDS",
     "path_exists",
     "prepare_line",
-    "read_fire_readings",
-    "read_fire_stations",
     "read_fire_text",
-    "read_table",
-    "read_trade_areas",
-    "read_trade_drops",
-    "read_trade_records",
     "read_trade_text",
     "split_fire_lines",
     "split_trade_lines",

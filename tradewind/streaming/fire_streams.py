@@ -16,6 +16,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,8 +98,12 @@ def streaming_wind_extremes_job(spark: SparkSession, tables_dir: str) -> DataFra
 # ---------------------------------------------------------------- deduplicated readings
 
 
+# The first copy of a reading in this order counts.
+COPY_ORDER = ("received_at", "reading_id")
+
+
 def dedupe_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_root: str) -> None:
-    """Append the readings of one micro-batch that no earlier batch wrote.
+    """Append the readings of one micro-batch that no earlier batch wrote as early a copy of.
 
     Output is laid out as ``read_date=<day>/batch=<id>``. Only the folders
     of the days the micro-batch holds are listed and read back to find
@@ -117,9 +124,13 @@ def dedupe_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_root:
             spark.read.option("basePath", root)
             .parquet(*existing)
             .where(F.col("batch") < batch_id)
-            .select(*READING_KEY)
+            .select(*[F.col(c).alias(f"_{c}") for c in (*READING_KEY, *COPY_ORDER)])
+        )
+        same = [F.col(c) == F.col(f"_{c}") for c in READING_KEY]
+        no_later = F.struct(*[F.col(f"_{c}") for c in COPY_ORDER]) <= F.struct(
+            *[F.col(c).alias(f"_{c}") for c in COPY_ORDER]
         )
-        fresh = first_copies.join(seen, READING_KEY, "left_anti")
+        fresh = first_copies.join(seen, reduce(and_, [*same, no_later]), "left_anti")
     (
         fresh.withColumn("batch", F.lit(batch_id))
         .write.mode("overwrite")
@@ -146,8 +157,9 @@ def run_dedupe_stream(
 
 
 def deduplicated_output(spark: SparkSession, out_root: str, columns: list[str]) -> DataFrame:
-    """The readings written so far, without the batch column."""
-    return spark.read.parquet(out_root).select(*columns)
+    """The readings written so far, the earliest copy of each, without the batch column."""
+    written = spark.read.parquet(out_root)
+    return keep_first(written, READING_KEY, [F.col(c).asc() for c in COPY_ORDER]).select(*columns)
 
 
 def streaming_dedupe_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
