@@ -171,11 +171,12 @@ def _disclosing_words(documents: DataFrame, near: DataFrame) -> DataFrame:
     )
     terms = saved(pairs.select("term").distinct())
     spoken = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(NEAR_WORD), F.lit(0)))
+    # Each task adds up its words before anything is joined, so a frequent word costs one row.
     with_term = (
         documents.select(F.explode(spoken).alias("term"))
-        .join(beside(terms), "term")
         .groupBy("term")
         .agg(F.count("*").alias("with_term"))
+        .join(beside(terms), "term")
     )
     return pairs.join(with_term, "term").where(discloses("with_term")).select("entity", "term")
 
