@@ -25,6 +25,7 @@ from tradewind.functions.text import blank_to_empty, trimmed
 from tradewind.operators.dedupe import keep_first
 from tradewind.operators.joins import checked_broadcast
 from tradewind.plans.views import load, raw_trim_sql, trim_sql
+from tradewind.sources.delimited import read_fire_text
 
 # Special values a strict wind reading may hold besides decimal numbers.
 INFINITY_PATTERN = r"\A[+-]?Infinity\z"
@@ -104,6 +105,13 @@ def write_wind_extremes(readings: DataFrame, path: str) -> None:
     spark.createDataFrame(lines, "line string").coalesce(1).write.mode("errorifexists").text(path)
 
 
+def wind_report_from_extract(spark: SparkSession, text_path: str, out_path: str) -> DataFrame:
+    """Write the wind extremes of a ``,``-separated extract and return the written rows."""
+    write_wind_extremes(read_fire_text(spark, text_path), out_path)
+    parts = F.split("value", "\t")
+    return spark.read.text(out_path).select(parts[0].alias("label"), parts[1].cast("float").alias("value")).orderBy("label")
+
+
 def wind_reason(c: Column | str = "wind") -> Column:
     """Why a wind is not usable ('missing', 'nan', 'not_a_number'), or null."""
     text = blank_to_empty(c)

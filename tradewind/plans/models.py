@@ -44,8 +44,8 @@ CLUSTER_FEATURES = ("ffmc", "dmc", "dc", "isi", "temp", "rh", "wind", "rain")
 
 
 def fire_held_out(readings_id: str = "reading_id") -> Column:
-    """The standard held-out readings: reading_id divisible by 5."""
-    return (F.col(readings_id) % 5) == 0
+    """The standard held-out readings: the first five ids of every 25."""
+    return F.pmod(F.col(readings_id), F.lit(25)) < 5
 
 
 def trade_held_out() -> Column:
@@ -149,11 +149,10 @@ def fire_area_regression(
     # A threshold must beat the constant median clearly on held-back rows.
     threshold = keys[best] if err[best] <= min_gain * err[0] else None
 
-    final = _fire_pipeline("fire").fit(train)
-    fire_value = fire_label_median(train)
-    scored = _fire_probability(final, data.where(F.col("_held")))
-    pred = F.lit(base)
+    scored, pred = data.where(F.col("_held")), F.lit(base)
     if threshold is not None:
+        scored = _fire_probability(_fire_pipeline("fire").fit(train), scored)
+        fire_value = fire_label_median(train)
         pred = F.when(F.col("fire_probability") > threshold, F.lit(fire_value)).otherwise(pred)
     return scored.select(
         "reading_id", F.greatest(F.expm1(pred), F.lit(0.0)).alias("predicted_area")

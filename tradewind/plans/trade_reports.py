@@ -17,6 +17,8 @@ any other line; callers that want them out filter first.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ from tradewind.operators.steps import (
     require_fields,
 )
 from tradewind.plans.views import TRADE_LINES_SQL, decimal_sql, int_sql, load, raw_trim_sql
-from tradewind.sources.delimited import as_text_fields
+from tradewind.sources.delimited import as_text_fields, read_trade_text
 from tradewind.sources.sinks import (
     composite_key_text,
     key_value_text,
@@ -211,9 +213,18 @@ def report_set(
     country: str = REPORT_COUNTRY,
     year: str = REPORT_YEAR,
     flow: str = REPORT_FLOW,
+    all_range_forms: bool = False,
 ) -> dict[str, tuple[DataFrame, Column, list[Column]]]:
-    """The eight reports as (result, text line, sort order), by report name."""
-    return {
+    """The eight reports as (result, text line, sort order), by report name.
+
+    ``all_range_forms`` adds the range report by its original rules and for amounts.
+    """
+    by_country_year = country_year_range_line(), [F.col("country"), F.col("year")]
+    other_forms = {
+        "price_range_by_country_year_compat": (price_range_by_country_year_compat(records), *by_country_year),
+        "amount_range_by_country_year": (amount_range_by_country_year(records), *by_country_year),
+    }
+    return (other_forms if all_range_forms else {}) | {
         "country_transaction_count": (
             country_transaction_count(records, country),
             key_value_line("country", "transactions"),
@@ -251,8 +262,7 @@ def report_set(
         ),
         "price_range_by_country_year": (
             price_range_by_country_year(records),
-            country_year_range_line(),
-            [F.col("country"), F.col("year")],
+            *by_country_year,
         ),
     }
 
@@ -272,7 +282,7 @@ def write_all_reports(spark: SparkSession, records: DataFrame, out_dir: str, **p
     for name, (df, line, order) in reports.items():
         write_lines(df, line, order, targets[name])
     counts = [
-        spark.read.text(path).agg(F.count(F.lit(1)).alias("lines")).select(
+        spark.read.option("lineSep", "\n").text(path).agg(F.count(F.lit(1)).alias("lines")).select(
             F.lit(name).alias("report"), "lines"
         )
         for name, path in targets.items()
@@ -283,6 +293,28 @@ def write_all_reports(spark: SparkSession, records: DataFrame, out_dir: str, **p
     return result
 
 
+def written_report_lines(spark: SparkSession, out_dir: str, reports: list[str]) -> DataFrame:
+    """The lines of written reports as report, key, first and second number (null if one)."""
+    parts = F.split(F.regexp_extract("value", r"\t([^\t]*)\z", 1), ",")
+    lines = [
+        spark.read.option("lineSep", "\n").text(f"{out_dir.rstrip('/')}/{name}").select(
+            F.lit(name).alias("report"),
+            F.regexp_extract("value", r"(?s)\A(.*)\t", 1).alias("key"),
+            F.get(parts, 0).cast("double").alias("first"),
+            F.get(parts, 1).cast("double").alias("second"),
+        )
+        for name in reports
+    ]
+    return reduce(DataFrame.unionByName, lines)
+
+
+def trade_reports_from_text(spark: SparkSession, text_dir: str, out_dir: str) -> DataFrame:
+    """Run every report on a folder of ``;``-separated files and return the written lines."""
+    records = read_trade_text(spark, text_dir)
+    written = write_all_reports(spark, records, out_dir, all_range_forms=True)
+    return written_report_lines(spark, out_dir, [r["report"] for r in written.select("report").collect()])
+
+
 def write_report(df: DataFrame, line: Column, order: list[Column], path: str) -> None:
     """Write one report as a single sorted text file in a new folder."""
     write_lines(df, line, order, path)

@@ -83,13 +83,18 @@ def split_trade_lines(
     return staged.select(*keep, *_split_fields(F.col("_line"), ";", TRADE_FIELDS))
 
 
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines ended by a line feed; a carriage return alone ends none."""
+    return spark.read.option("lineSep", "\n").text(path)
+
+
 def read_trade_text(spark: SparkSession, path: str) -> DataFrame:
     """Read ``;``-separated trade extracts into the ten text fields.
 
     Header lines are dropped by content in every split, so the result does not
     depend on how many partitions the files are read in.
     """
-    return split_trade_lines(spark.read.text(path), line_col="value")
+    return split_trade_lines(_read_lines(spark, path), line_col="value")
 
 
 def split_fire_lines(lines: DataFrame, line_col: str = "value") -> DataFrame:
@@ -100,7 +105,7 @@ def split_fire_lines(lines: DataFrame, line_col: str = "value") -> DataFrame:
 
 def read_fire_text(spark: SparkSession, path: str) -> DataFrame:
     """Read headerless fire-observation text into 13 text fields."""
-    return split_fire_lines(spark.read.text(path))
+    return split_fire_lines(_read_lines(spark, path))
 
 
 def as_text_fields(df: DataFrame, fields: tuple[str, ...] = TRADE_FIELDS) -> DataFrame:
