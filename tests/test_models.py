@@ -1,9 +1,4 @@
-"""Model quality on held-out rows, and exact k-means against a plain loop.
-
-The tables' own held-out rule for readings (reading_id divisible by 5)
-selects no reading in these tables, so quality is measured on another
-split: readings whose id divided by 5 is divisible by 5.
-"""
+"""Model quality on held-out rows, and exact k-means against a plain loop."""
 
 from __future__ import annotations
 
@@ -18,28 +13,18 @@ from pyspark.sql import functions as F
 from tradewind.plans import models
 
 
-
-def alt_held_out():
-    return (F.floor(F.col("reading_id") / 5) % 5) == 0
-
-
 @pytest.fixture(scope="module")
 def readings_big(spark, data_root):
     return spark.read.parquet(os.path.join(data_root, "sf0.1", "fire_readings.parquet"))
 
 
-def test_standard_split_is_empty_here(spark, sf_mid):
-    assert models.fire_occurrence_classifier_job(spark, sf_mid).count() == 0
-    assert models.fire_area_regression_job(spark, sf_mid).count() == 0
-
-
 def test_classifier_auc(readings_big):
-    scored = models.fire_occurrence_classifier(readings_big, alt_held_out())
+    scored = models.fire_occurrence_classifier(readings_big)
     labelled = scored.join(
         readings_big.select("reading_id", (F.col("area") > 0).cast("double").alias("y")),
         "reading_id",
     )
-    assert scored.count() == readings_big.where(alt_held_out()).count()
+    assert scored.count() == readings_big.where(models.fire_held_out()).count()
     assert labelled.where((F.col("fire_probability") < 0) | (F.col("fire_probability") > 1)).count() == 0
     auc = BinaryClassificationEvaluator(rawPredictionCol="fire_probability", labelCol="y").evaluate(
         labelled
@@ -48,9 +33,9 @@ def test_classifier_auc(readings_big):
 
 
 def test_regression_beats_constant_median(readings_big):
-    pred = models.fire_area_regression(readings_big, alt_held_out())
+    pred = models.fire_area_regression(readings_big)
     train_labels = [
-        math.log1p(r[0]) for r in readings_big.where(~alt_held_out()).select("area").collect()
+        math.log1p(r[0]) for r in readings_big.where(~models.fire_held_out()).select("area").collect()
     ]
     base = float(np.median(train_labels))
     rows = pred.join(readings_big.select("reading_id", "area"), "reading_id").collect()

@@ -34,6 +34,11 @@ def _parser() -> argparse.ArgumentParser:
     reports.add_argument("--country", default=trade_reports.REPORT_COUNTRY)
     reports.add_argument("--year", default=trade_reports.REPORT_YEAR)
     reports.add_argument("--flow", default=trade_reports.REPORT_FLOW)
+    reports.add_argument(
+        "--all-range-forms",
+        action="store_true",
+        help="also write the range report by its original rules and for amounts",
+    )
     wind = sub.add_parser("wind", help="write the strict wind extremes")
     wind.add_argument("--readings", required=True, help="fire readings")
     wind.add_argument("--out", required=True, help="new text folder")
@@ -52,7 +57,13 @@ def main(argv: list[str] | None = None) -> int:
             read = read_trade_text if args.text else read_parquet
             records = read(spark, args.records)
             summary = trade_reports.write_all_reports(
-                spark, records, args.out, country=args.country, year=args.year, flow=args.flow
+                spark,
+                records,
+                args.out,
+                country=args.country,
+                year=args.year,
+                flow=args.flow,
+                all_range_forms=args.all_range_forms,
             )
             for row in summary.collect():
                 print(f"{row['report']}\t{row['lines']}")

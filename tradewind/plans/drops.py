@@ -38,7 +38,9 @@ def classify_drop_lines(drops: DataFrame) -> DataFrame:
     ``reason`` is null for a line that passes every check and for headers.
     """
     prepared = drops.select(*DROP_KEYS, prepare_line("line").alias("line"))
-    pieces = F.split(F.col("line"), ";", -1)
+    # A generator's result is computed once; a plain column would be split again at each use.
+    split_once = prepared.select("*", F.explode(F.array(F.split("line", ";", -1))).alias("_pieces"))
+    pieces = F.col("_pieces")
     header = is_header_line(F.col("line"))
     reason = (
         F.when(header, F.lit(None).cast("string"))
@@ -49,7 +51,7 @@ def classify_drop_lines(drops: DataFrame) -> DataFrame:
         .when(canonical_flow(F.get(pieces, 4)).isNull(), "bad_flow")
         .when(long_value(F.get(pieces, 5)).isNull(), "bad_price")
     )
-    return prepared.select(*DROP_KEYS, "line", header.alias("is_header"), reason.alias("reason"))
+    return split_once.select(*DROP_KEYS, "line", header.alias("is_header"), reason.alias("reason"))
 
 
 def trade_drop_rejects(drops: DataFrame) -> DataFrame:
