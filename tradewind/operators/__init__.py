@@ -1,7 +1,7 @@
 """Reusable grouped steps built from DataFrame operations."""
 
 from tradewind.operators.dedupe import keep_first
-from tradewind.operators.joins import checked_broadcast
+from tradewind.operators.joins import join_spread
 from tradewind.operators.quantiles import exact_medians, select_ranks
 from tradewind.operators.ranking import most_frequent, top_n
 from tradewind.operators.steps import (
@@ -27,12 +27,12 @@ from tradewind.operators.steps import (
 )
 
 __all__ = [
-    "checked_broadcast",
     "count_by",
     "drop_header_rows",
     "exact_medians",
     "filter_exact",
     "filter_ignore_case",
+    "join_spread",
     "keep_first",
     "keep_valid_int",
     "keep_valid_long",

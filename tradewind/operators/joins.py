@@ -1,22 +1,24 @@
-"""Joins against small tables with a checked size."""
+"""Joins of many rows with a table of one row per key."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count broadcast without further thought; lookup lists such
-# as the area list and the station list are a few hundred rows.
-BROADCAST_ROW_LIMIT = 200_000
+# Tasks that the rows of one key are dealt to.
+SHARES = 32
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows``.
+def join_spread(
+    rows: DataFrame, per_key: DataFrame, keys: list[str], spread_by: str, how: str = "inner", shares: int = SHARES
+) -> DataFrame:
+    """``rows`` joined with ``per_key``, where one key may hold a large part of ``rows``.
 
-    The check counts at most ``max_rows + 1`` rows. A larger table is
-    returned unmarked, so the join falls back to a shuffle join (or to a
-    runtime broadcast that adaptive execution decides from real sizes).
+    The rows of each key are dealt to ``shares`` tasks by a hash of ``spread_by`` (a
+    column that differs between them), and ``per_key``, at most one row per key, is
+    repeated for each share. ``how`` is inner or left. Spark still broadcasts
+    ``per_key`` instead when the size it measures allows that.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    dealt = rows.withColumn("_share", F.pmod(F.xxhash64(spread_by), F.lit(shares)).cast("int"))
+    every = F.sequence(F.lit(0), F.lit(shares - 1))
+    return dealt.join(per_key.withColumn("_share", F.explode(every)), [*keys, "_share"], how).drop("_share")

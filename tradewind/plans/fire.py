@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from tradewind.functions.numbers import DECIMAL_PATTERN, decimal_double, usable_wind
 from tradewind.functions.text import blank_to_empty, trimmed
 from tradewind.operators.dedupe import keep_first
-from tradewind.operators.joins import checked_broadcast
+from tradewind.operators.joins import join_spread
+from tradewind.operators.steps import metrics_to_rows, order_by_key
 from tradewind.plans.views import load, raw_trim_sql, trim_sql
 from tradewind.sources.delimited import read_fire_text
 
@@ -34,6 +35,8 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 
+WIND_LABELS = {"max_wind": "Max Wind", "min_wind": "Min Wind"}
+
 INDEX_COLUMNS = ("ffmc", "dmc", "dc", "isi", "temp", "rh", "rain", "wind")
 
 
@@ -44,13 +47,9 @@ def _delay_micros(start: str, end: str) -> Column:
 def _extremes_rows(values: DataFrame, value: str) -> DataFrame:
     """Two rows, 'Max Wind' then 'Min Wind', or none when ``values`` is empty."""
     agg = values.groupBy(F.lit(1).alias("_all")).agg(
-        F.max(value).alias("Max Wind"), F.min(value).alias("Min Wind")
-    )
-    return (
-        agg.unpivot([], ["Max Wind", "Min Wind"], "label", "value")
-        .select("label", F.col("value").cast("float").alias("value"))
-        .orderBy("label")
+        F.max(value).cast("float").alias("max_wind"), F.min(value).cast("float").alias("min_wind")
     )
+    return order_by_key(metrics_to_rows(agg, WIND_LABELS), "label")
 
 
 def strict_wind(c: Column | str = "wind", reading_id: Column | str = "reading_id") -> Column:
@@ -192,10 +191,14 @@ def _fire_counts(df: DataFrame, *keys: Column) -> DataFrame:
     )
 
 
+def _with_park(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    parks = stations.select("station_id", "park")
+    return join_spread(readings, parks, ["station_id"], spread_by="reading_id")
+
+
 def burned_area_by_park_month(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Readings, fires and burned area per (park, calendar year, month)."""
-    parks = checked_broadcast(stations.select("station_id", "park"))
-    once = dedupe_fire_readings(readings).join(parks, "station_id")
+    once = _with_park(dedupe_fire_readings(readings), stations)
     return _fire_counts(
         once,
         F.col("park"),
@@ -239,8 +242,7 @@ def park_fire_risk_by_week(readings: DataFrame, stations: DataFrame) -> DataFram
     ``fire_share`` is the share of readings with burned area above 0;
     ``avg_ffmc`` and ``avg_dc`` average the non-null index values.
     """
-    parks = checked_broadcast(stations.select("station_id", "park"))
-    once = dedupe_fire_readings(readings).join(parks, "station_id")
+    once = _with_park(dedupe_fire_readings(readings), stations)
     week = F.to_date(F.date_trunc("week", "read_at")).alias("week")
     return (
         once.groupBy("park", week)

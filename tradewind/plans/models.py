@@ -35,6 +35,7 @@ from pyspark.storagelevel import StorageLevel
 
 from tradewind.functions.numbers import DIGITS_PATTERN, decimal_double
 from tradewind.functions.text import blank_to_empty, is_header, trimmed
+from tradewind.operators.joins import join_spread
 from tradewind.operators.quantiles import exact_medians
 from tradewind.plans.trade_summaries import category_share_of_exports
 from tradewind.plans.views import load
@@ -260,7 +261,8 @@ def trade_value_imputation(records: DataFrame, held_out: Column | None = None) -
         F.col("median").alias("overall_median"), F.lit(1).alias("_all")
     )
     targets = lines.where(~priced | F.col("_held")).withColumn("_all", F.lit(1))
-    scored = targets.join(per_code, "code", "left").join(F.broadcast(overall), "_all", "left")
+    with_code = join_spread(targets, per_code, ["code"], spread_by="record_id", how="left")
+    scored = with_code.join(F.broadcast(overall), "_all", "left")
     nothing = F.raise_error(F.lit("no training line has a price and a weight")).cast("double")
     unit = F.coalesce(F.col("code_median"), F.col("overall_median"), nothing)
     return scored.select(

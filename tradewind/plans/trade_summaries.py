@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from tradewind.functions.numbers import four_digit_year, long_value
 from tradewind.functions.text import blank_to_empty, equals_ignore_case, is_header
+from tradewind.operators.joins import join_spread
 from tradewind.operators.quantiles import exact_medians
 from tradewind.operators.ranking import most_frequent, top_n
+from tradewind.operators.steps import metrics_to_rows
 from tradewind.plans.trade_reports import REPORT_COUNTRY, REPORT_YEAR
 from tradewind.plans.views import (
     TRADE_LINES_SQL,
@@ -294,7 +296,7 @@ def unit_value_outliers(records: DataFrame, factor: float = 10.0, min_rows: int
         .where(F.col("rows") >= min_rows)
         .select("commodity_code", "year", F.col("median").alias("group_median"))
     )
-    joined = lines.join(medians, ["commodity_code", "year"])
+    joined = join_spread(lines, medians, ["commodity_code", "year"], spread_by="record_id")
     far = (F.col("unit_value") > F.col("group_median") * factor) | (
         F.col("unit_value") < F.col("group_median") / factor
     )
@@ -346,22 +348,15 @@ def country_year_extreme_transactions(
 ) -> DataFrame:
     """The lines holding the lowest and the highest price of one country and year.
 
-    The extremes form a one-row table; each is joined back to the kept lines
-    by price with a broadcast of that single row, so every tied line appears.
+    The two prices are broadcast and joined back to the kept lines, so every
+    tied line appears.
     """
     kept = _priced(records.where(equals_ignore_case("country_or_area", country))).where(
         F.col("year") == F.lit(year)
     )
-    extremes = kept.agg(F.min("price_value").alias("lo"), F.max("price_value").alias("hi"))
-    parts = []
-    for label, col in (("min", "lo"), ("max", "hi")):
-        target = F.broadcast(
-            extremes.where(F.col(col).isNotNull()).select(
-                F.col(col).alias("price_value"), F.lit(label).alias("extreme")
-            )
-        )
-        parts.append(kept.join(target, "price_value"))
-    return parts[0].unionByName(parts[1]).select(
+    extremes = kept.agg(F.min("price_value").alias("min"), F.max("price_value").alias("max"))
+    wanted = metrics_to_rows(extremes, {"min": "min", "max": "max"}, "extreme", "price_value")
+    return kept.join(F.broadcast(wanted), "price_value").select(
         "extreme", "record_id", "source_file", "line_no", F.col("price_value").alias("price")
     )
 
@@ -373,7 +368,7 @@ def unit_mismatch_lines(records: DataFrame) -> DataFrame:
     )
     usual = most_frequent(lines, ["commodity_code"], "unit", "usual_unit")
     return (
-        lines.join(usual, "commodity_code")
+        join_spread(lines, usual, ["commodity_code"], spread_by="record_id")
         .where(F.col("unit") != F.col("usual_unit"))
         .select("record_id", "commodity_code", "unit", "usual_unit")
     )

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tradewind.session import checkpoint_root
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -28,13 +30,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def numbered_lines(report: DataFrame, line: Column, order: list[Column]) -> DataFrame:
     """Render each report row as one line and number the lines in ``order``.
 
-    Returns ``line_no`` (1-based int) and ``line``. The numbering window has
-    no partition key because a report is one ordered file; it runs over the
-    aggregated report, one row per group.
+    Returns ``line_no`` (1-based int) and ``line``. The sorted lines are written
+    to the session's checkpoint folder, which fixes their partitions. The line
+    counts of the partitions before it give each partition its first number, so
+    no task holds the whole report.
     """
-    w = Window.orderBy(*order)
-    return report.select(
-        F.row_number().over(w).cast("int").alias("line_no"), line.alias("line")
+    checkpoint_root(report.sparkSession)
+    in_order = (
+        report.orderBy(*order)
+        .select(line.alias("line"), F.monotonically_increasing_id().alias("_at"))
+        .checkpoint()
+    )
+    # The id holds the partition's number above its lowest 33 bits and the row's number in them.
+    placed = in_order.select(
+        "line",
+        F.shiftright("_at", 33).alias("_part"),
+        F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)).alias("_index"),
+    )
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        placed.groupBy("_part")
+        .agg(F.count(F.lit(1)).alias("_lines"))
+        .select("_part", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_start"))
+    )
+    return placed.join(starts, "_part").select(
+        (F.col("_start") + F.col("_index") + 1).cast("int").alias("line_no"), "line"
     )
 
 

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 from tradewind.functions.numbers import usable_wind
 from tradewind.operators.dedupe import keep_first
+from tradewind.operators.steps import metrics_to_rows, order_by_key
+from tradewind.plans.fire import WIND_LABELS
 from tradewind.session import new_work_dir
 from tradewind.sources.sinks import path_exists
 from tradewind.sources.versioned import publish, read_current
@@ -77,12 +79,8 @@ def current_wind_extremes(spark: SparkSession, out_root: str) -> DataFrame:
     state = read_current(spark, out_root)
     if state is None:
         return spark.createDataFrame([], "label string, value float")
-    return (
-        state.withColumnRenamed("max_wind", "Max Wind")
-        .withColumnRenamed("min_wind", "Min Wind")
-        .unpivot([], ["Max Wind", "Min Wind"], "label", "value")
-        .select("label", F.col("value").cast("float").alias("value"))
-        .orderBy("label")
+    return order_by_key(metrics_to_rows(state, WIND_LABELS), "label").withColumn(
+        "value", F.col("value").cast("float")
     )
 
 
