@@ -170,6 +170,14 @@ def test_words_that_give_an_address_away_are_masked(spark):
     assert all("TERM" not in masked[i] for i in range(100, 160))
 
 
+def test_a_name_beside_a_single_address_is_masked(spark):
+    rows = [(0, "ask zebulon at z@mail.example today")]  # made up
+    rows += [(i, " ".join(["ask", "today", *words_of(i, 9)])) for i in range(1, 200)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in sanitization.mask_personal_data(texts).collect()}
+    assert masked[0] == "ask [TERM] at [EMAIL] today"
+
+
 def test_languages_of_held_out_texts(spark):
     letters = {"aa": "abcde", "bb": "efghi", "cc": "xyzéa"}
     rows = [(i, " ".join(words_of(i, 25, letters[lang])), lang) for i, lang in enumerate(sorted(letters) * 20)]

@@ -41,10 +41,10 @@ BYTE = r"^0*(?:[0-9]|[1-9][0-9]|1[0-9][0-9]|2[0-4][0-9]|25[0-5])$"
 # Words are weighed within so many characters of an entity.
 NEAR_CHARS = 48
 NEAR_WORD = r"(?<!\p{L})\p{L}{3,}+"
-# A word must stand near an entity in so many different texts to be judged, and is masked if
-# it discloses this share of the entity's information.
-MIN_TEXTS = 5
+# A word is masked if it discloses this share of the entity's information.
 DISCLOSURE = 0.8
+# Each word counts as seen in so many more documents, which hold the entity as often as any.
+SMOOTHING = 1.0
 
 SPAN = "struct<start:int,kind:int,end:int,value:string>"
 
@@ -138,7 +138,7 @@ def _disclosing_words(documents: DataFrame, near: DataFrame) -> DataFrame:
 
     ``near`` has a row for each entity and word close to it: text_hash, entity, term. With
     N documents, of which n hold a word, m an entity and s both close together, the word
-    discloses log(N s / (n m)) of the entity's log(N / m).
+    discloses log(P N / m) of the entity's log(N / m), where P is the smoothed share s / n.
     """
     together = near.groupBy("entity", "term", "text_hash").agg(F.max("copies").alias("copies"))
     entities = (
@@ -156,15 +156,15 @@ def _disclosing_words(documents: DataFrame, near: DataFrame) -> DataFrame:
     total = F.lit(float(documents.count()))
 
     def discloses(with_term: str) -> Column:
-        told = F.log(total * F.col("both") / (F.col(with_term) * F.col("with_entity")))
-        return told >= DISCLOSURE * F.log(total / F.col("with_entity"))
+        rate = F.col("with_entity") / total
+        share = (F.col("both") + SMOOTHING * rate) / (F.col(with_term) + SMOOTHING)
+        return F.log(share / rate) >= -DISCLOSURE * F.log(rate)
 
     # A word is in at least as many documents as it is near any entity in. Common words fail
     # by that alone, and only the rest are counted in the whole corpus.
     pairs = saved(
         together.groupBy("entity", "term")
-        .agg(F.count("*").alias("texts"), F.sum("copies").alias("both"))
-        .where(F.col("texts") >= MIN_TEXTS)
+        .agg(F.sum("copies").alias("both"))
         .join(entities, "entity")
         .join(near_any, "term")
         .where((F.col("with_entity") < total) & discloses("near_any"))
