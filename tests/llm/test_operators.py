@@ -178,6 +178,16 @@ def test_a_name_beside_a_single_address_is_masked(spark):
     assert masked[0] == "ask [TERM] at [EMAIL] today"
 
 
+def test_names_are_masked_in_the_whole_text_of_a_single_address(spark):
+    filler = words_of(7, 40, "klmnop")
+    letter = " ".join(["Dear Zebulon,", *filler, "write to z@mail.example. Yours, zebulon"])  # made up
+    rows = [(0, letter)] + [(i, " ".join(["dear", "yours", "write", *filler])) for i in range(1, 200)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in sanitization.mask_personal_data(texts).collect()}
+    assert masked[0] == letter.replace("Zebulon", "[TERM]").replace("zebulon", "[TERM]").replace("z@mail.example", "[EMAIL]")
+    assert all(masked[i] == text for i, text in rows[1:])
+
+
 def test_languages_of_held_out_texts(spark):
     letters = {"aa": "abcde", "bb": "efghi", "cc": "xyzéa"}
     rows = [(i, " ".join(words_of(i, 25, letters[lang])), lang) for i, lang in enumerate(sorted(letters) * 20)]

@@ -1,10 +1,11 @@
 """Finding and masking personal data, and the words that give it away.
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers. Each value
-found is a protected entity. Words that stand near an entity are then weighed by what they
-disclose: over the whole corpus, the pointwise mutual information of word and entity is
-compared with the information content of the entity. A word that tells almost as much as
-the entity itself, such as a name that occurs with one address only, is masked as well.
+found is a protected entity. The words of the texts that hold an entity are then weighed by
+what they disclose: over the whole corpus, the pointwise mutual information of word and
+entity is compared with the information content of the entity. A word that tells almost as
+much as the entity itself, such as a name that occurs with one address only, is masked
+wherever it stands in these texts.
 
 Everything is built from Spark's own functions. Positions are code points, ends exclusive.
 """
@@ -38,9 +39,7 @@ PATTERNS = {
 HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 BYTE = r"^0*(?:[0-9]|[1-9][0-9]|1[0-9][0-9]|2[0-4][0-9]|25[0-5])$"
 
-# Words are weighed within so many characters of an entity.
-NEAR_CHARS = 48
-NEAR_WORD = r"(?<!\p{L})\p{L}{3,}+"
+TERM_WORD = r"(?<!\p{L})\p{L}{3,}+"
 # A word is masked if it discloses this share of the entity's information.
 DISCLOSURE = 0.8
 # Each word counts as seen in so many more documents, which hold the entity as often as any.
@@ -49,23 +48,25 @@ SMOOTHING = 1.0
 SPAN = "struct<start:int,kind:int,end:int,value:string>"
 
 
-def _matches(text: Column, pattern: str, kind: int, offset: Column | None = None) -> Column:
-    """All matches as spans; their places follow from the lengths of what lies between them."""
+def _matches(
+    text: Column, pattern: str, kind: int, wanted: Callable[[Column], Column] = lambda value: F.lit(True)
+) -> Column:
+    """The wanted matches as spans; their places follow from the lengths of what lies between all."""
     gaps = F.split(text, pattern, -1)
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    begin = F.lit(0) if offset is None else offset
 
     def add(acc: Column, x: Column) -> Column:
         start = acc["at"] + F.length(x["gap"])
         end = start + F.length(x["value"])
         span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), x["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans"))
+        spans = F.when(wanted(x["value"]), F.concat(acc["spans"], F.array(span))).otherwise(acc["spans"])
+        return F.struct(end.alias("at"), spans.alias("spans"))
 
     pairs = F.zip_with(
         F.slice(gaps, 1, F.size(values)), values, lambda g, v: F.struct(g.alias("gap"), v.alias("value"))
     )
     none = F.array().cast(f"array<{SPAN}>")
-    return F.aggregate(pairs, F.struct(begin.alias("at"), none.alias("spans")), add, lambda acc: acc["spans"])
+    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda acc: acc["spans"])
 
 
 def _digits(value: Column) -> Column:
@@ -112,73 +113,95 @@ def personal_data(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
-def _words_near(text: Column, span: Column) -> Column:
-    """The whole words shortly before and after a span, in lower case, as spans."""
-    first = F.greatest(span["start"] - NEAR_CHARS, F.lit(0))
-    before = F.substring(text, first + 1, span["start"] - first)
-    after = F.substring(text, span["end"] + 1, F.lit(NEAR_CHARS))
-    near = F.concat(
-        _matches(before, NEAR_WORD, len(KINDS), first), _matches(after, NEAR_WORD, len(KINDS), span["end"])
-    )
-    cut = (first > 0), (span["end"] + NEAR_CHARS < F.length(text))
-    whole = F.filter(
-        near,
-        lambda w: ~(cut[0] & (w["start"] == first)) & ~(cut[1] & (w["end"] == span["end"] + NEAR_CHARS)),
-    )
-    return F.transform(
-        whole,
-        lambda w: F.struct(
-            w["start"].alias("start"), w["kind"].alias("kind"), w["end"].alias("end"), F.lower(w["value"]).alias("value")
-        ),
-    )
+def _terms(text: Column) -> Column:
+    """The different words of a text in lower case."""
+    return F.array_distinct(F.transform(F.array_distinct(F.regexp_extract_all(text, F.lit(TERM_WORD), F.lit(0))), F.lower))
 
 
-def _disclosing_words(documents: DataFrame, near: DataFrame) -> DataFrame:
-    """Words that disclose an entity: entity, term.
+def _disclosing_words(documents: DataFrame) -> DataFrame:
+    """Words that disclose an entity of their text: text_hash, terms.
 
-    ``near`` has a row for each entity and word close to it: text_hash, entity, term. With
-    N documents, of which n hold a word, m an entity and s both close together, the word
-    discloses log(P N / m) of the entity's log(N / m), where P is the smoothed share s / n.
+    With N documents, of which n hold a word, m an entity and s both, the word discloses
+    log(P N / m) of the entity's log(N / m), where P is the smoothed share s / n. Entities
+    that occur in exactly the same texts are judged as one.
     """
-    together = near.groupBy("entity", "term", "text_hash").agg(F.max("copies").alias("copies"))
-    entities = (
-        near.groupBy("entity", "text_hash")
-        .agg(F.max("copies").alias("copies"))
-        .groupBy("entity")
-        .agg(F.sum("copies").alias("with_entity"))
+    found = saved(
+        documents.select("text", personal_data(F.col("text")).alias("base")).select(
+            F.when(F.size("base") > 0, F.col("text")).alias("text"),
+            F.array_distinct(F.transform("base", lambda s: s["value"])).alias("entities"),
+        )
     )
-    near_any = (
-        near.groupBy("term", "text_hash")
-        .agg(F.max("copies").alias("copies"))
-        .groupBy("term")
-        .agg(F.sum("copies").alias("near_any"))
+    texts = saved(
+        found.where("text IS NOT NULL")
+        .groupBy(F.xxhash64("text").alias("text_hash"))
+        .agg(F.count("*").alias("copies"), F.first("text").alias("text"), F.first("entities").alias("entities"))
+        .select("text_hash", "copies", "entities", _terms(F.col("text")).alias("terms"))
     )
     total = F.lit(float(documents.count()))
 
-    def discloses(with_term: str) -> Column:
-        rate = F.col("with_entity") / total
-        share = (F.col("both") + SMOOTHING * rate) / (F.col(with_term) + SMOOTHING)
-        return F.log(share / rate) >= -DISCLOSURE * F.log(rate)
-
-    # A word is in at least as many documents as it is near any entity in. Common words fail
-    # by that alone, and only the rest are counted in the whole corpus.
-    pairs = saved(
-        together.groupBy("entity", "term")
-        .agg(F.sum("copies").alias("both"))
-        .join(entities, "entity")
-        .join(near_any, "term")
-        .where((F.col("with_entity") < total) & discloses("near_any"))
+    def discloses(both: Column, with_term: Column, with_entity: Column) -> Column:
+        rate = with_entity / total
+        share = (both + SMOOTHING * rate) / (with_term + SMOOTHING)
+        return (with_entity < total) & (F.log(share / rate) >= -DISCLOSURE * F.log(rate))
+
+    held = texts.select("text_hash", "copies", F.explode("entities").alias("entity"))
+    entities = saved(
+        held.groupBy("entity")
+        .agg(
+            F.sum("copies").alias("with_entity"),
+            F.xxhash64(F.bit_xor("text_hash"), F.bit_xor(F.xxhash64("text_hash"))).alias("holders"),
+        )
+    )
+    groups = saved(
+        held.join(beside(entities), "entity").select("text_hash", "copies", "holders", "with_entity").distinct()
     )
-    terms = saved(pairs.select("term").distinct())
-    spoken = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(NEAR_WORD), F.lit(0)))
+    most = F.lit(entities.agg(F.max("with_entity")).first()[0] or 0)
+    spoken = texts.select("text_hash", F.explode("terms").alias("term"))
     # Each task adds up its words before anything is joined, so a frequent word costs one row.
-    with_term = (
-        documents.select(F.explode(spoken).alias("term"))
+    # Words too common to disclose any entity are left out before they meet their texts.
+    counts = saved(
+        documents.select(F.explode(_terms(F.col("text"))).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("with_term"))
-        .join(beside(terms), "term")
+        .where(discloses(F.least("with_term", most), F.col("with_term"), F.least("with_term", most)))
+        .join(spoken.select("term").distinct(), "term", "left_semi")
+    )
+    pairs = saved(
+        spoken.join(beside(counts, 300_000), "term")
+        .join(groups, "text_hash")
+        .where(discloses(F.least("with_term", "with_entity"), F.col("with_term"), F.col("with_entity")))
+    )
+    telling = saved(
+        pairs.groupBy("holders", "term", "with_term", "with_entity")
+        .agg(F.sum("copies").alias("both"))
+        .where(discloses(F.col("both"), F.col("with_term"), F.col("with_entity")))
+        .select("holders", "term")
+    )
+    return (
+        pairs.join(beside(telling, 300_000), ["holders", "term"])
+        .groupBy("text_hash")
+        .agg(F.collect_set("term").alias("terms"))
+    )
+
+
+def _with_spans(documents: DataFrame) -> DataFrame:
+    """The documents with _hash, _base (personal data) and _terms (disclosing words)."""
+    telling = saved(_disclosing_words(documents.select("text")).toDF("_of", "_words"))
+
+    def is_telling(value: Column) -> Column:
+        return F.array_contains("_words", F.lower(value))
+
+    def is_apart(word: Column) -> Column:
+        return ~F.exists("_base", lambda s: (s["start"] < word["end"]) & (word["start"] < s["end"]))
+
+    terms = F.filter(_matches(F.col("text"), TERM_WORD, len(KINDS), is_telling), is_apart)
+    return (
+        documents.withColumn("_hash", F.xxhash64("text"))
+        .join(beside(telling, 10_000), F.col("_hash") == F.col("_of"), "left")
+        .withColumn("_base", personal_data(F.col("text")))
+        .withColumn("_terms", F.when(F.col("_words").isNotNull(), terms).otherwise(F.array().cast(f"array<{SPAN}>")))
+        .drop("_of", "_words")
     )
-    return pairs.join(with_term, "term").where(discloses("with_term")).select("entity", "term")
 
 
 def disclosures(documents: DataFrame) -> DataFrame:
@@ -186,41 +209,10 @@ def disclosures(documents: DataFrame) -> DataFrame:
 
     ``documents`` has doc_id and text. Returns a row for each of its rows: doc_id,
     text_hash, base (personal data) and terms (disclosing words), both arrays of spans.
-    Null and empty texts have none. Rows with equal doc_id and text get equal results.
+    Null and empty texts have none. Rows with equal text get equal results.
     """
-    found = saved(
-        documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-        .withColumn("base", personal_data(F.col("text")))
-        .withColumn(
-            "near",
-            F.transform(
-                "base",
-                lambda s: F.struct(s["value"].alias("entity"), _words_near(F.col("text"), s).alias("words")),
-            ),
-        )
-        .drop("text")
-    )
-    words = (
-        found.where(F.size("near") > 0)
-        .select("doc_id", "text_hash", F.inline("near"))
-        .select("doc_id", "text_hash", "entity", F.explode("words").alias("word"))
-        .withColumn("term", F.col("word.value"))
-    )
-    copies = found.where(F.size("near") > 0).groupBy("text_hash").agg(F.count("*").alias("copies"))
-    near = saved(
-        words.select("text_hash", "entity", "term").distinct().join(copies, "text_hash")
-    )
-    telling = saved(_disclosing_words(documents, near))
-    terms = saved(
-        words.join(beside(telling), ["entity", "term"])
-        .groupBy("doc_id", "text_hash")
-        .agg(F.array_sort(F.collect_set("word")).alias("terms"))
-        .withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
-    )
-    return found.join(
-        beside(terms), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left"
-    ).select(
-        "doc_id", "text_hash", "base", F.coalesce("terms", F.array().cast(f"array<{SPAN}>")).alias("terms")
+    return _with_spans(documents.select("doc_id", "text")).select(
+        "doc_id", F.col("_hash").alias("text_hash"), F.col("_base").alias("base"), F.col("_terms").alias("terms")
     )
 
 
@@ -272,24 +264,9 @@ def masked(text: Column, spans: Column) -> Column:
 
 def mask_personal_data(documents: DataFrame) -> DataFrame:
     """The documents with personal data and disclosing words masked in their texts."""
-    found = saved(
-        disclosures(documents)
-        .where("size(base) > 0")
-        .select(
-            F.col("doc_id").alias("_id"),
-            F.col("text_hash").alias("_hash"),
-            F.array_sort(F.concat("base", "terms")).alias("_spans"),
-        )
-        .dropDuplicates(["_id", "_hash"])
-    )
-    spans = F.coalesce("_spans", F.array().cast(f"array<{SPAN}>"))
     return (
-        documents.join(
-            beside(found),
-            F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")),
-            "left",
-        )
-        .withColumn("_spans", spans)
+        _with_spans(documents)
+        .withColumn("_spans", F.array_sort(F.concat("_base", "_terms")))
         .withColumn("text", masked(F.col("text"), F.col("_spans")))
         .select(*documents.columns)
     )
