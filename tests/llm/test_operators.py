@@ -300,6 +300,19 @@ def test_toxic_texts_are_told_apart(spark):
     assert toxicity.drop_toxic(texts, labelled.limit(0)).count() == texts.count()
 
 
+def test_harsh_words_of_a_rare_language_count():
+    letters, harsh = {"aa": "abcdefghij", "bb": "klmnopqrst"}, {"aa": "vexling", "bb": "wuzzard"}  # made-up insults
+    rows = [(lang, i % 2, " ".join([*words_of(i, 30, letters[lang]), *[harsh[lang]] * (i % 2)]))
+            for lang, count in (("aa", 600), ("bb", 60)) for i in range(count)]
+    known, held_out = [r for k, r in enumerate(rows) if k % 6 > 1], [r for k, r in enumerate(rows) if k % 6 < 2]
+    texts, toxic = [r[2] for r in known], [r[1] for r in known]
+    model = toxicity.fit_ordinal(texts, toxicity.severity_grades(texts, toxic))
+    for lang in letters:
+        found = [(label, model.severity(text) >= toxicity.REJECT_FROM) for of, label, text in held_out if of == lang]
+        assert np.mean([hit for label, hit in found if label]) >= 0.9
+        assert np.mean([hit for label, hit in found if not label]) <= 0.1
+
+
 @pytest.mark.parametrize("chunk, overlap", [(50, 10), (400, 3)])
 def test_spliced_counts_equal_whole_counts(chunk, overlap):
     model = token_counts.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))

@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 MAX_SAMPLE = 3_000
 # A word must occur in so many sample documents to count.
 MIN_DOCUMENTS = 4
-# A word must be tied to the labels so strongly (standard errors) to count.
-MIN_DEVIATION = 7.0
+# A word must be tied to the labels so strongly (standard errors) to count. The limit is low, so
+# that harsh words of a rare language count too; the decay of the weights holds chance ties down.
+MIN_DEVIATION = 2.0
 # A document whose expected severity reaches this is toxic.
 REJECT_FROM = 0.5
 
@@ -51,7 +52,7 @@ def features(text: str | None, known: dict[str, int] | None = None) -> tuple[lis
 
 
 def telling_features(documents: list[list[str]], graded: np.ndarray) -> dict[str, int]:
-    """The features whose documents are graded above 0 far more or less often than chance."""
+    """The features whose documents are graded above 0 more or less often than chance."""
     held = Counter(w for words in documents for w in words)
     held_graded = Counter(w for words, g in zip(documents, graded, strict=True) if g for w in words)
     rate = graded.mean()
