@@ -223,6 +223,17 @@ def test_page_text_leaves_templates_out(spark):
     assert (found[50], found[51], found[52]) == ("", "", "A\nb c")
 
 
+def test_copies_of_an_article_are_no_template(spark):
+    def page(name: str, count: int, tag: str) -> str:
+        return f"<{tag}><h1>{name}</h1>" + "".join(f"<p>{name} {k}</p>" for k in range(count)) + f"</{tag}>"
+
+    for tag in ("div", "article"):
+        rows = [(i, "https://a.example/x", page("copy" if i < 70 else f"own{i}", 30 if i < 70 else 10, tag)) for i in range(100)]
+        table = spark.createDataFrame(rows, "page_id long, url string, html string")
+        found = {r.page_id: r.text.split("\n") for r in pages.extract_main_text(table).collect()}
+        assert {len(found[i]) for i in range(70)} == {31} and {len(found[i]) for i in range(70, 100)} == {11}
+
+
 @pytest.mark.parametrize("cell", [4096, 40])
 def test_top_scores_match_brute_force(spark, monkeypatch, cell):
     monkeypatch.setattr(vectors, "CELL", cell)
