@@ -11,7 +11,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from tradewind.llm.decontamination import drop_contaminated
-from tradewind.llm.mixing import mix_sources
+from tradewind.llm.mixing import mix_sources, mixed_texts
 from tradewind.llm.sanitization import mask_personal_data
 from tradewind.llm.simhash import drop_near_duplicates
 from tradewind.llm.text import saved
@@ -39,8 +39,8 @@ def with_masked_personal_data(spark: SparkSession, docs: DataFrame, tables_dir:
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents that the mix takes, with the number of words to take of each."""
-    return mix_sources(docs).where("taken > 0")
+    """The texts of the mix: a row for each epoch of a document, the last one cut to the words taken."""
+    return mixed_texts(mix_sources(docs))
 
 
 STAGES = [

@@ -117,6 +117,16 @@ def test_mix_meets_every_budget(documents):
     assert sum(targets.values()) == pytest.approx(1.5 * sum(r["size"] for r in rows))
 
 
+def test_mixed_texts_hold_the_words_taken(documents):
+    mix = mixing.mix_sources(documents)
+    whole = {(r.doc_id, r.source): r for r in mix.collect()}
+    rows = mixing.mixed_texts(mix).collect()
+    for source, target in {(r.source, r.target) for r in whole.values()}:
+        assert sum(len(r.text.split()) for r in rows if r.source == source) == int(target)
+    assert all(whole[r.doc_id, r.source].text.startswith(r.text) for r in rows)
+    assert {r.epoch for r in rows} == {0, 1}
+
+
 # Made-up personal data.
 PRIVATE = [
     "write to a.b@mail.example.com, or c@d.example",

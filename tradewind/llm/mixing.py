@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradewind.llm.text import word_count
+from tradewind.llm.text import WORD, word_count
 
 KEY_RANGES_LOG2 = 12
 
@@ -121,6 +121,24 @@ def mix_sources(
     )
 
 
+def mixed_texts(mix: DataFrame) -> DataFrame:
+    """The texts of a mix as they are to be read: a row for each epoch of a document.
+
+    ``mix`` is a result of mix_sources. Added, replacing a column of the same name: epoch,
+    from 0. The text of a document's last epoch ends after the last word taken; taken stays
+    the number of words taken of the document in all its epochs.
+    """
+    epochs = F.ceil(F.col("taken") / F.col("size")).cast("int")
+    words = F.col("taken") - F.col("epoch") * F.col("size")
+    pieces = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
+    cut = F.array_join(F.slice(pieces, 1, words.cast("int")), "")
+    return (
+        mix.where("taken > 0")
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), epochs - 1)))
+        .withColumn("text", F.when(words < F.col("size"), cut).otherwise(F.col("text")))
+    )
+
+
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mix of the documents table: words taken from every document."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
