@@ -152,11 +152,13 @@ def _compare(percent: int):
     return compare
 
 
-def _postings(nodes: DataFrame) -> DataFrame:
-    """A row for each node and coordinate of the prefix; ``key`` names coordinate and value."""
+def _meetings(nodes: DataFrame) -> DataFrame:
+    """Posting lists of two nodes or more: key (coordinate and value), set_id, first (smallest node), nodes."""
     prefix = F.slice("signature", 1, COORDINATES - MATCHES + 1)
     keys = F.transform(prefix, lambda value, i: F.xxhash64(i, value))
-    return nodes.withColumn("key", F.explode(keys)).drop("signature")
+    postings = nodes.select("set_id", F.explode(keys).alias("key"))
+    lists = postings.groupBy("key").agg(F.min("set_id").alias("first"), F.count("*").alias("nodes"))
+    return postings.join(lists.where("nodes > 1"), "key")
 
 
 def _shingles(documents: DataFrame, nodes: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
@@ -169,16 +171,11 @@ def _shingles(documents: DataFrame, nodes: DataFrame, wanted: DataFrame, shingle
     )
 
 
-def _links_to_one(documents: DataFrame, nodes: DataFrame, shingle: int, percent: int) -> DataFrame:
+def _links_to_first(
+    documents: DataFrame, nodes: DataFrame, meetings: DataFrame, shingle: int, percent: int
+) -> DataFrame:
     """Links found by comparing the nodes of each posting list with the first of them: a, b."""
-    postings = _postings(nodes.select("set_id", "signature"))
-    firsts = (
-        postings.groupBy("key")
-        .agg(F.min("set_id").alias("a"), F.max("set_id").alias("_last"))
-        .where("a < _last")
-        .select("key", "a")
-    )
-    met = postings.join(firsts, "key").where("set_id != a").select("a", F.col("set_id").alias("b")).distinct()
+    met = meetings.where("set_id != first").select(F.col("first").alias("a"), F.col("set_id").alias("b")).distinct()
     signed = nodes.select("set_id", "signature")
     matches = F.size(F.filter(F.zip_with("_a.signature", "_b.signature", lambda x, y: x == y), lambda same: same))
     pairs = saved(
@@ -198,26 +195,32 @@ def _links_to_one(documents: DataFrame, nodes: DataFrame, shingle: int, percent:
 
 
 def _links_across(
-    documents: DataFrame, nodes: DataFrame, shingle: int, percent: int, block_nodes: int
+    documents: DataFrame,
+    nodes: DataFrame,
+    meetings: DataFrame,
+    roots: DataFrame,
+    shingle: int,
+    percent: int,
+    block_nodes: int,
 ) -> DataFrame:
     """Links between nodes of different components that share a posting list: a, b.
 
-    ``nodes`` has their component so far. A list of two nodes has been compared already.
+    ``roots`` has the components so far. Lists of two nodes have been compared already.
     """
-    postings = _postings(nodes.select("set_id", "n_shingles", "component", "signature"))
+    placed = saved(
+        meetings.where("nodes > 2")
+        .join(nodes.select("set_id", "n_shingles"), "set_id")
+        .join(roots.toDF("set_id", "root"), "set_id", "left")
+        .select("key", "set_id", "n_shingles", F.coalesce("root", "set_id").alias("component"))
+    )
     blocks = F.greatest(F.ceil(F.count("*") / block_nodes), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES))
     mixed = (
-        postings.groupBy("key")
-        .agg(
-            F.min("component").alias("_low"), F.max("component").alias("_high"),
-            F.count("*").alias("_nodes"), blocks.alias("_blocks"),
-        )
-        .where("_low < _high AND _nodes > 2")
+        placed.groupBy("key")
+        .agg(F.min("component").alias("_low"), F.max("component").alias("_high"), blocks.alias("_blocks"))
+        .where("_low < _high")
         .select("key", "_blocks")
     )
-    members = saved(
-        postings.join(mixed, "key").withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("_blocks")))
-    )
+    members = saved(placed.join(mixed, "key").withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("_blocks"))))
     sets = _shingles(documents, nodes, members.select("set_id").distinct(), shingle)
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1))
     return (
@@ -258,11 +261,9 @@ def shingle_duplicates(
     first = F.min(F.struct("first_id", "text_hash", "n_shingles", "signature")).alias("_first")
     nodes = saved(described.where("n_shingles > 0").groupBy("set_id").agg(first).select("set_id", "_first.*"))
 
-    roots = saved(component_roots(_links_to_one(texts, nodes, shingle, percent)))
-    so_far = nodes.join(roots, F.col("set_id") == F.col("node"), "left").withColumn(
-        "component", F.coalesce("root", "set_id")
-    )
-    across = _links_across(texts, saved(so_far.drop("node", "root")), shingle, percent, block_nodes)
+    meetings = saved(_meetings(nodes))
+    roots = component_roots(_links_to_first(texts, nodes, meetings, shingle, percent))
+    across = _links_across(texts, nodes, meetings, roots, shingle, percent, block_nodes)
     roots = component_roots(roots.toDF("a", "b").union(across))
 
     placed = saved(
