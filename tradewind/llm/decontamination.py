@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.llm.text import beside, saved, words
+from tradewind.llm.text import stored, words
 
 # Offsets of the words that each mask reads.
 MASKS = ((0, 1, 3, 4, 6), (0, 1, 2, 4, 6))
-# An equal word counts 1, a different one DIFFERENT; a stretch that reaches LEAST is a passage.
+SEED_WORDS = 1 + max(map(max, MASKS))
+# An equal word counts 1, a different one DIFFERENT; a stretch that reaches LEAST is a passage,
+# and so is a whole item of fewer words.
 DIFFERENT = -2
 LEAST = 10
 
@@ -62,34 +64,35 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``documents`` has doc_id and text, ``benchmark`` item_id and text. Returns doc_id,
     item_id, first_word and last_word (numbers of document words, from 0), score, and
     text_hash, which with doc_id names the row even where ids repeat or are null. Words are
-    compared without regard to the case of A-Z. Null and empty texts hold no passage, nor
-    do benchmark items with fewer than ``LEAST`` words. Repeated rows are reported once.
+    compared without regard to the case of A-Z. Null and empty texts hold no passage.
+    Benchmark items of fewer than SEED_WORDS words are phrases that any text may hold, and
+    are not looked for. Repeated rows are reported once.
     """
-    items = saved(benchmark.select("item_id", words(F.col("text")).alias("words")))
+    items = stored(benchmark.select("item_id", words(F.col("text")).alias("words")))
     split = documents.select(
         "doc_id", F.xxhash64("text").alias("text_hash"), words(F.col("text")).alias("words")
     )
     # Seeds that would reach past the end of an item are left out: they hash fewer words.
-    long_enough = items.where(F.size("words") >= LEAST).select("item_id", "words", F.size("words").alias("n"))
-    seeds = saved(
+    long_enough = items.where(F.size("words") >= SEED_WORDS).select("item_id", "words", F.size("words").alias("n"))
+    seeds = stored(
         _seeds(long_enough, "item_id", "n")
-        .where(F.col("at") < F.col("n") - max(map(max, MASKS)))
+        .where(F.col("at") <= F.col("n") - SEED_WORDS)
         .select("item_id", "seed", F.col("at").alias("item_at"))
     )
-    shifts = saved(
+    shifts = stored(
         _seeds(split, "doc_id", "text_hash")
-        .join(beside(seeds), "seed")
+        .join(seeds, "seed")
         .select("doc_id", "text_hash", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
         .distinct()
     )
     aligned = (
         documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
         .join(
-            beside(shifts.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})),
+            shifts.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"}),
             F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")),
         )
         .select("doc_id", "text_hash", "item_id", "shift", words(F.col("text")).alias("doc_words"))
-        .join(beside(items), "item_id")
+        .join(items, "item_id")
     )
     begin = F.greatest("shift", F.lit(0))
     most = F.size("words")
@@ -99,8 +102,15 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         lambda a, b: F.coalesce(a == b, F.lit(False)),
     )
     return (
-        aligned.select("doc_id", "text_hash", "item_id", begin.alias("_begin"), _best_stretch(equal).alias("_best"))
-        .where(F.col("_best.score") >= LEAST)
+        aligned.select(
+            "doc_id",
+            "text_hash",
+            "item_id",
+            begin.alias("_begin"),
+            _best_stretch(equal).alias("_best"),
+            F.least(most, F.lit(LEAST)).alias("_least"),
+        )
+        .where(F.col("_best.score") >= F.col("_least"))
         .select(
             "doc_id",
             "item_id",
@@ -114,17 +124,14 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark passage, with all their columns."""
-    found = saved(
-        benchmark_passages(documents, benchmark)
-        .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-        .distinct()
-    )
-    return documents.join(
-        beside(found),
-        F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")),
-        "left_anti",
-    )
+    """The documents that hold no benchmark passage, with all their columns.
+
+    Null and empty texts stay. Repeated rows stay or go together.
+    """
+    found = stored(benchmark_passages(documents, benchmark).select("doc_id", "text_hash").distinct())
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash"))
+    return rows.join(found, same, "left_anti").select("row.*")
 
 
 def document_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

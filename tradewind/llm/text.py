@@ -1,11 +1,11 @@
-"""What the text operators agree on: words, and checkpointed intermediate tables."""
+"""What the text operators agree on: words, and written intermediate tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradewind.session import checkpoint_root
+from tradewind.session import checkpoint_root, new_work_dir
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -29,6 +29,12 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def beside(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
-    """A saved table of narrow rows to join with: broadcast up to ``most_rows``, else shuffled."""
-    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
+def stored(df: DataFrame) -> DataFrame:
+    """The rows written as a Parquet table below the checkpoint folder and read back.
+
+    Spark knows the size of such a table in bytes, so it broadcasts one that is joined
+    with if that is below its limit, and shuffles both sides otherwise.
+    """
+    folder = new_work_dir(df.sparkSession, "table")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
