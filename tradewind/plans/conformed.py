@@ -113,12 +113,12 @@ def write_conformed_trade(lines: DataFrame, areas: DataFrame, table: str, quaran
         classified.unpersist()
 
 
-def _single_areas(conformed: DataFrame, areas: DataFrame) -> DataFrame:
+def single_areas(conformed: DataFrame, areas: DataFrame) -> DataFrame:
     """Lines of areas that are not groups of countries."""
     return conformed.join(areas.where(~F.col("is_group")).select("area_id"), "area_id", "left_semi")
 
 
-def _exact_sum(c: str) -> Column:
+def exact_sum(c: str) -> Column:
     return F.sum(F.col(c).cast("decimal(19,0)")).cast("decimal(19,0)")
 
 
@@ -131,13 +131,13 @@ def competitive_exports(conformed: DataFrame, areas: DataFrame) -> DataFrame:
     An area is competitive when the category's share of its exports is at least the
     category's share of all exports. Both sides are compared as whole numbers.
     """
-    exports = _single_areas(conformed, areas).where(
+    exports = single_areas(conformed, areas).where(
         (F.col("flow") == "Export") & (F.col("price") > 0) & (F.col("category") != ALL_CATEGORIES)
     )
-    by_pair = exports.groupBy("area_id", "category").agg(_exact_sum("price").alias("x")).checkpoint()
-    of_area = by_pair.groupBy("area_id").agg(_exact_sum("x").alias("x_area"))
-    of_category = by_pair.groupBy("category").agg(_exact_sum("x").alias("x_category"))
-    x_all = by_pair.agg(_exact_sum("x").alias("x_all")).scalar()
+    by_pair = exports.groupBy("area_id", "category").agg(exact_sum("price").alias("x")).checkpoint()
+    of_area = by_pair.groupBy("area_id").agg(exact_sum("x").alias("x_area"))
+    of_category = by_pair.groupBy("category").agg(exact_sum("x").alias("x_category"))
+    x_all = by_pair.agg(exact_sum("x").alias("x_all")).scalar()
     competitive = F.col("x") * x_all >= F.col("x_area") * F.col("x_category")
     return (
         by_pair.join(of_area, "area_id")
@@ -194,12 +194,12 @@ def trade_price_index(conformed: DataFrame, areas: DataFrame) -> DataFrame:
     Prices and weights are summed per flow, code and year; a year is compared with the one
     before over the codes traded in both. The index restarts at 100 where no code matches.
     """
-    traded = _single_areas(conformed, areas).where(
+    traded = single_areas(conformed, areas).where(
         (F.col("price") > 0) & (F.col("weight") > 0) & (F.col("commodity_code") != TOTAL_CODE)
     )
     per_year = (
         traded.groupBy("flow", "commodity_code", "year")
-        .agg(F.sum("weight").alias("q"), _exact_sum("price").cast("double").alias("value"))
+        .agg(F.sum("weight").alias("q"), exact_sum("price").cast("double").alias("value"))
         .withColumn("u", F.col("value") / F.col("q"))
     )
     by_code = Window.partitionBy("flow", "commodity_code").orderBy("year")
@@ -229,6 +229,16 @@ def trade_price_index(conformed: DataFrame, areas: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- export forecast
 
 
+def yearly_exports(conformed: DataFrame, areas: DataFrame) -> DataFrame:
+    """Export total of each area and year with exports, summary lines left out: area_id, year, total."""
+    return (
+        single_areas(conformed, areas)
+        .where((F.col("flow") == "Export") & (F.col("price") > 0) & (F.col("commodity_code") != TOTAL_CODE))
+        .groupBy("area_id", "year")
+        .agg(exact_sum("price").cast("double").alias("total"))
+    )
+
+
 def export_forecast_by_country(conformed: DataFrame, areas: DataFrame, years: int = 5) -> DataFrame:
     """Export totals forecast for the latest known year and the one after it.
 
@@ -236,13 +246,7 @@ def export_forecast_by_country(conformed: DataFrame, areas: DataFrame, years: in
     them, which evens out single large transactions. The latest year is forecast from
     earlier years only. Areas known in the latest year alone get no forecast.
     """
-    totals = (
-        _single_areas(conformed, areas)
-        .where((F.col("flow") == "Export") & (F.col("price") > 0) & (F.col("commodity_code") != TOTAL_CODE))
-        .groupBy("area_id", "year")
-        .agg(_exact_sum("price").cast("double").alias("total"))
-        .checkpoint()
-    )
+    totals = yearly_exports(conformed, areas).checkpoint()
     latest = totals.agg(F.max("year").alias("latest")).scalar()
     per_target = totals.withColumn("latest", latest).withColumn(
         "target", F.explode(F.array(F.col("latest"), F.col("latest") + 1))
@@ -267,7 +271,7 @@ def _merged(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _conformed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def read_conformed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     areas = load(spark, tables_dir, "trade_areas")
     return conformed_trade_lines(_merged(spark, tables_dir), areas), areas
 
@@ -282,15 +286,15 @@ def conformed_trade_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def country_economic_complexity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_work_dir(spark, "economic-complexity")
-    return country_economic_complexity(*_conformed(spark, tables_dir), f"{root}/categories")
+    return country_economic_complexity(*read_conformed(spark, tables_dir), f"{root}/categories")
 
 
 def trade_price_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trade_price_index(*_conformed(spark, tables_dir))
+    return trade_price_index(*read_conformed(spark, tables_dir))
 
 
 def export_forecast_by_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return export_forecast_by_country(*_conformed(spark, tables_dir))
+    return export_forecast_by_country(*read_conformed(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- SQL statements
@@ -300,7 +304,7 @@ def _name_sql(col: str) -> str:
     return f"lower(nfc_normalize({trim_sql(col)}))"
 
 
-_CONFORMED_SQL = f"""
+CONFORMED_SQL = f"""
 merged AS ({MERGE_DROPS_INTO_HISTORY_SQL}),
 named AS (SELECT {_name_sql('area_name')} AS name, min(area_id) AS area_id FROM trade_areas GROUP BY 1),
 conformed AS (
@@ -313,10 +317,10 @@ conformed AS (
   WHERE regexp_full_match({trim_sql('year')}, '[0-9]{{4}}') AND {trim_sql('commodity_code')} <> ''
     AND {canonical_flow_sql('flow')} IS NOT NULL AND {long_sql(trim_sql('price'))} IS NOT NULL)"""
 
-CONFORMED_TRADE_LINES_SQL = f"WITH {_CONFORMED_SQL}\nSELECT * FROM conformed"
+CONFORMED_TRADE_LINES_SQL = f"WITH {CONFORMED_SQL}\nSELECT * FROM conformed"
 
 TRADE_PRICE_INDEX_SQL = f"""
-WITH RECURSIVE {_CONFORMED_SQL},
+WITH RECURSIVE {CONFORMED_SQL},
 s AS (
   SELECT flow, commodity_code, year, sum(weight) AS q, sum(price) / sum(weight) AS u
   FROM conformed JOIN trade_areas USING (area_id)

@@ -115,14 +115,11 @@ def write_trimmed_trade_fields(records: DataFrame, path: str) -> None:
     trimmed_trade_fields(records).write.mode("errorifexists").parquet(path)
 
 
-def merge_drops_into_history(records: DataFrame, drops: DataFrame) -> DataFrame:
-    """Upsert delivered lines into the history, one row per (source_file, line_no).
+def line_candidates(records: DataFrame, drops: DataFrame) -> DataFrame:
+    """Every landed and delivered version of each file line, headers left out.
 
-    Candidates are the non-header history rows (version time ``loaded_at``)
-    and the parsed delivered lines (version time ``arrived_at``). The latest
-    version wins; on a tie a delivered line beats a history row, then the
-    larger id. ``records`` is the landed history or the result of an earlier
-    merge; applying the same drops to the result again changes nothing.
+    ``version_at`` is when it was loaded or arrived, ``origin`` history or drop, and
+    ``source_id`` its record_id or drop_id. ``records`` may also be the result of an earlier merge.
     """
     merged_before = "version_at" in records.columns
     history = records.where(~is_header("country_or_area")).select(
@@ -141,8 +138,18 @@ def merge_drops_into_history(records: DataFrame, drops: DataFrame) -> DataFrame:
         F.col("drop_id").alias("source_id"),
         *TRADE_FIELDS,
     )
+    return history.unionByName(delivered)
+
+
+def merge_drops_into_history(records: DataFrame, drops: DataFrame) -> DataFrame:
+    """Upsert delivered lines into the history, one row per (source_file, line_no).
+
+    The latest version wins; on a tie a delivered line beats a history row, then the
+    larger id. ``records`` is the landed history or the result of an earlier
+    merge; applying the same drops to the result again changes nothing.
+    """
     return keep_first(
-        history.unionByName(delivered),
+        line_candidates(records, drops),
         ["source_file", "line_no"],
         [
             F.col("version_at").desc(),

@@ -220,11 +220,13 @@ def report_set(
     ``all_range_forms`` adds the range report by its original rules and for amounts.
     """
     by_country_year = country_year_range_line(), [F.col("country"), F.col("year")]
-    other_forms = {
-        "price_range_by_country_year_compat": (price_range_by_country_year_compat(records), *by_country_year),
-        "amount_range_by_country_year": (amount_range_by_country_year(records), *by_country_year),
-    }
-    return (other_forms if all_range_forms else {}) | {
+    other_forms = {}
+    if all_range_forms:
+        other_forms = {
+            "price_range_by_country_year_compat": (price_range_by_country_year_compat(records), *by_country_year),
+            "amount_range_by_country_year": (amount_range_by_country_year(records), *by_country_year),
+        }
+    return other_forms | {
         "country_transaction_count": (
             country_transaction_count(records, country),
             key_value_line("country", "transactions"),

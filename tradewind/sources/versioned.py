@@ -17,13 +17,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _complete_versions(spark: SparkSession, root: str) -> list[str]:
-    """Names of the complete versions of the table at ``root``, oldest first."""
+def matching_folders(spark: SparkSession, root: str, pattern: str) -> list[str]:
+    """Full names of what matches ``pattern`` below ``root``, sorted; empty when there is nothing."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     base = path(root)
     fs = base.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    found = fs.globStatus(path(base, "version-*/_SUCCESS"))
-    return sorted(f.getPath().getParent().getName() for f in found or [])
+    return sorted(f.getPath().toString() for f in fs.globStatus(path(base, pattern)) or [])
+
+
+def _complete_versions(spark: SparkSession, root: str) -> list[str]:
+    """Names of the complete versions of the table at ``root``, oldest first."""
+    return [f.split("/")[-2] for f in matching_folders(spark, root, "version-*/_SUCCESS")]
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
