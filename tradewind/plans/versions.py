@@ -252,8 +252,8 @@ one AS (
   QUALIFY row_number() OVER (PARTITION BY source_file, line_no, version_at ORDER BY origin, source_id DESC) = 1),
 opened AS (
   SELECT * FROM one
-  QUALIFY row_number() OVER w = 1 OR fields IS DISTINCT FROM lag(fields) OVER w
-  WINDOW w AS (PARTITION BY source_file, line_no ORDER BY version_at))
+  WINDOW w AS (PARTITION BY source_file, line_no ORDER BY version_at)
+  QUALIFY row_number() OVER w = 1 OR fields IS DISTINCT FROM lag(fields) OVER w)
 SELECT source_file, line_no, version_at AS valid_from,
        lead(version_at) OVER (PARTITION BY source_file, line_no ORDER BY version_at) AS valid_to, origin, source_id, {_FIELDS}
 FROM opened"""
