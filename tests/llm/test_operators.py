@@ -233,6 +233,21 @@ def test_page_text_leaves_templates_out(spark):
     assert (found[50], found[51], found[52]) == ("", "", "A\nb c")
 
 
+@pytest.mark.parametrize(
+    "html,text",
+    [
+        ("<body class='has-sidebar header-fixed'><p>One</p>", "One"),
+        ("<article><p>One</p><section class='post-comments'><p>Nice</p></section></article>", "One"),
+        ("<div id='entry-comments'>Nice</div><p>One</p>", "One"),
+        ("<div class='main-menu'>Home</div><div class='menu-2'>Home</div><div class='post content'>One</div>", "One"),
+        ("<p>One <svg/>two<script>no</script></p><svg/><p>Three <svg><text>no</text></svg></p>", "One two\nThree"),
+        ("<p>One" + " word" * 200_000 + "</p>", "One" + " word" * 200_000),
+    ],
+)
+def test_names_of_elements(html, text):
+    assert "\n".join(block for _, block in pages.page_blocks(html)[0]) == text
+
+
 def test_copies_of_an_article_are_no_template(spark):
     def page(name: str, count: int, tag: str) -> str:
         return f"<{tag}><h1>{name}</h1>" + "".join(f"<p>{name} {k}</p>" for k in range(count)) + f"</{tag}>"
@@ -244,13 +259,14 @@ def test_copies_of_an_article_are_no_template(spark):
         assert {len(found[i]) for i in range(70)} == {31} and {len(found[i]) for i in range(70, 100)} == {11}
 
 
-@pytest.mark.parametrize("cell", [4096, 40])
-def test_top_scores_match_brute_force(spark, monkeypatch, cell):
+@pytest.mark.parametrize("cell,block", [(4096, 8192), (40, 7), (4096, 50)])
+def test_top_scores_match_brute_force(spark, monkeypatch, cell, block):
     monkeypatch.setattr(vectors, "CELL", cell)
+    monkeypatch.setattr(vectors, "BLOCK", block)
     draw = np.random.default_rng(3)
     points = np.round(draw.normal(0, 1, (300, 6)) + 3 * draw.integers(0, 3, (300, 1)), 2)
     points[100:140] = points[100]
-    rows = [(i, p.tolist()) for i, p in enumerate(points)] + [(900, None), (901, [float("nan")] * 6)]
+    rows = [(i, p.tolist()) for i, p in enumerate(points)] + [(900, None), (901, [float("nan")] * 6), (902, [9.0] * 5), (950, [])]
     table = spark.createDataFrame([*rows, rows[0]], "vec_id long, embedding array<double>")
     found = vectors.top_scores(table, F.col("vec_id") % 20 == 0)
     whole = np.floor(points * 256)
@@ -281,15 +297,17 @@ def test_likelihoods(spark, documents):
 
 
 def test_recurrent_gradients_match_differences():
-    model = language_model.train([])
+    model = language_model.new_model([])
     draw = np.random.default_rng(1)
     window = draw.integers(0, language_model.CLASSES, (5, 3))
+    window[2, 1] = end = model.classes[language_model.END]
     before, state = np.full(3, language_model.CLASSES), np.zeros((3, language_model.HIDDEN), np.float32)
 
     def loss() -> float:
         now, last, total = state, before, 0.0
         for classes in window:
-            now = model.step(now, last)[0]
+            now = np.where((last == end)[:, None], np.float32(0), now)  # a new text begins
+            now = model.step(now, np.where(last == end, language_model.CLASSES, last))[0]
             total -= model.log_probabilities(now)[np.arange(3), classes].sum()
             last = classes
         return float(total) / window.size
@@ -306,6 +324,29 @@ def test_recurrent_gradients_match_differences():
         assert (up - down) / 0.04 == pytest.approx(float(g[at]), rel=0.05)
 
 
+def test_first_words_are_predicted_from_an_empty_state():
+    draw = np.random.default_rng(2)
+    texts = [
+        language_model.tokens(" ".join([f"w{draw.integers(99)}zz", *words_of(i, int(draw.integers(3, 40)))])) for i in range(2000)
+    ]
+    model = language_model.train(language_model.new_model(texts), texts, lanes=8)
+    state = np.zeros((1, language_model.HIDDEN), np.float32)
+    begun = model.step(state, np.array([language_model.CLASSES]))[0]
+    assert np.exp(model.log_probabilities(begun))[0, model.classes["zz"]] > 0.7
+
+
+def test_scores_equal_plain_steps():
+    texts = [language_model.tokens(" ".join(words_of(i, n))) for i, n in enumerate((0, 1, 30, 90))]
+    model = language_model.new_model(texts)
+    read = [np.array([model.classes.get(language_model.ending(w), 0) for w in text]) for text in texts]
+    for classes, score in zip(read, model.score(read), strict=True):
+        state, before, want = np.zeros((1, language_model.HIDDEN), np.float32), language_model.CLASSES, 0.0
+        for c in classes:
+            state = model.step(state, np.array([before]))[0]
+            want, before = want + model.log_probabilities(state)[0, c], c
+        assert score == pytest.approx(want / np.log(10), rel=1e-4)
+
+
 def test_toxic_texts_are_told_apart(spark):
     rows, labels = [], []
     for i in range(400):

@@ -6,7 +6,8 @@ queries around a centre q with radius r and a cell around c with radius s, no sc
 q.c + |q| s + |c| r + r s. A first pass searches every query's own cell, which gives each
 query a kth score to beat. Cells that cannot beat the worst of these in a query group are
 pruned; the rest are searched in tasks of their own, where smaller cover trees over the
-queries and the candidates prune in the same way.
+queries and the candidates prune in the same way. Queries and cells are dealt to blocks of
+bounded size, so no task grows with the table.
 
 Equal vectors are kept once, with the few smallest ids that a result could name.
 """
@@ -28,6 +29,8 @@ TOP = 5
 SAMPLE = 20_000
 CELL = 4_096
 MOST_CENTRES = 1_024
+# At most about so many queries, or candidates of a cell, are searched by one task.
+BLOCK = 8_192
 LEAF = 64
 # Bounds are rounded and scores are whole numbers, so this much never matters.
 ROUNDING = 1e-3
@@ -150,6 +153,34 @@ def _search(top: int):
     return search
 
 
+def _searched(queries: DataFrame, cells: DataFrame, sizes: dict[int, int], n_queries: int, top: int) -> DataFrame:
+    """The best of each visited cell, for ``queries`` with the number of the cell they visit in ``visited``."""
+    share = F.lit(-(-n_queries // BLOCK))
+    blocks = F.create_map(*[F.lit(x) for cell, size in sizes.items() for x in (cell, -(-size // BLOCK))])
+    place = ["cell", "query_block", "block"]
+    every = F.sequence(F.lit(0).cast("long"), blocks[F.col("visited")].cast("long") - 1)
+    asked = queries.where(F.col("visited").isin(*sizes)).select(
+        F.col("visited").alias("cell"),
+        F.pmod(F.xxhash64("vec_id"), share).alias("query_block"),
+        F.explode(every).alias("block"),
+        "vec_id",
+        "vector",
+        "least",
+    )
+    held = cells.select(
+        "cell",
+        F.explode(F.sequence(F.lit(0).cast("long"), share.cast("long") - 1)).alias("query_block"),
+        F.pmod(F.xxhash64("vector"), blocks[F.col("cell")]).alias("block"),
+        "vector",
+        "ids",
+    )
+    return (
+        asked.groupBy(*place)
+        .cogroup(held.groupBy(*place))
+        .applyInPandas(_search(top), "query_id long, vec_id long, score long")
+    )
+
+
 def _best(found: DataFrame, top: int) -> DataFrame:
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
@@ -161,14 +192,18 @@ def top_scores(vectors: DataFrame, is_query: Column, top: int = TOP) -> DataFram
     ``vectors`` has vec_id and embedding. Scores are inner products of quantized vectors,
     ties go to the smaller vec_id, and fewer rows are returned if there are fewer others.
     Vectors that are null, hold null or infinite components, or have no vec_id take no
-    part. Of repeated rows one counts. All embeddings must be equally long.
+    part, nor do those that are not of the most frequent length (ties: the longest). Of
+    repeated rows one counts.
     """
-    result = "query_id long, vec_id long, score long"
     valid = saved(
         vectors.select("vec_id", quantized(F.col("embedding")).alias("vector"), is_query.alias("is_query"))
         .where("vector IS NOT NULL AND vec_id IS NOT NULL")
         .distinct()
     )
+    lengths = valid.groupBy(F.size("vector").alias("length")).count().collect()
+    if len(lengths) > 1:
+        usual = max(lengths, key=lambda r: (r["count"], r["length"]))["length"]
+        valid = valid.where(F.size("vector") == usual)
     by_id = Window.partitionBy("vector").orderBy("vec_id")
     distinct = (
         valid.withColumn("_n", F.row_number().over(by_id))
@@ -188,13 +223,13 @@ def top_scores(vectors: DataFrame, is_query: Column, top: int = TOP) -> DataFram
         valid.where("is_query").withColumn("_c", nearest("vector")).select("vec_id", "vector", "_c.*")
     )
 
+    n_queries = queries.count()
+    held = {r["cell"]: r for r in cells.groupBy("cell").agg(F.count("*").alias("size"), F.max("away").alias("away")).collect()}
+    sizes = {cell: r["size"] for cell, r in held.items()}
+
     # First pass: every query in its own cell.
-    own = saved(
-        queries.withColumn("least", F.lit(-float("inf")))
-        .groupBy("cell")
-        .cogroup(cells.groupBy("cell"))
-        .applyInPandas(_search(top), result)
-    )
+    in_own = queries.select("*", F.col("cell").alias("visited"), F.lit(-float("inf")).alias("least"))
+    own = saved(_best(_searched(in_own, cells, sizes, n_queries, top), top).drop("rank"))
     worst = own.groupBy("query_id").agg(
         F.when(F.count("*") >= top, F.min("score")).otherwise(F.lit(-float("inf"))).alias("least")
     )
@@ -207,20 +242,15 @@ def top_scores(vectors: DataFrame, is_query: Column, top: int = TOP) -> DataFram
     # Which cells each group of queries still has to visit; there are MOST_CENTRES of both at most.
     groups = queries.groupBy("cell").agg(F.max("away"), F.min("least")).collect()
     radius = np.zeros(len(centres))
-    for cell, away in cells.groupBy("cell").agg(F.max("away")).collect():
-        radius[cell] = away
+    for cell, r in held.items():
+        radius[cell] = r["away"]
     norm = np.sqrt((centres**2).sum(axis=1))
     visits = []
     for cell, away, least in groups:
         most = centres @ centres[cell] + norm * away + norm[cell] * radius + away * radius
         visits += [(cell, int(other)) for other in np.flatnonzero(most >= least - ROUNDING) if other != cell]
     routes = vectors.sparkSession.createDataFrame(visits, "cell int, visited int")
-    others = (
-        queries.join(F.broadcast(routes), "cell")
-        .groupBy("visited")
-        .cogroup(cells.groupBy("cell"))
-        .applyInPandas(_search(top), result)
-    )
+    others = _searched(queries.join(F.broadcast(routes), "cell"), cells, sizes, n_queries, top)
     return _best(own.union(others), top).select("query_id", "rank", "vec_id", "score")
 
 
