@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradewind.llm.text import beside_own_columns
+
 # Per language, the sample is cut at so many bytes and taken from at most so many documents.
 SAMPLE_BYTES = 24_000
 SAMPLE_DOCUMENTS = 100
@@ -193,8 +195,13 @@ def predicted_language(text: Column, model: LanguageModel) -> Column:
 def identify_languages(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     """Adds lang_pred and score to documents (doc_id, text), learning from labelled rows.
 
-    See predicted_language for texts without letters. Every row is returned, repeats too.
+    Columns of these names that ``documents`` has already are replaced. See
+    predicted_language for texts without letters. Every row is returned, repeats too.
     """
+    return beside_own_columns(documents.drop("lang_pred", "score"), lambda df: _identified(df, labelled))
+
+
+def _identified(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     samples = labelled_samples(labelled)
     nothing = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     if not samples:

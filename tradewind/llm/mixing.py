@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradewind.llm.text import WORD, word_count
+from tradewind.llm.text import WORD, beside_own_columns, word_count
 
 KEY_RANGES_LOG2 = 12
 
@@ -73,10 +73,14 @@ def mix_sources(
     source's taken words are its target rounded down. Null and empty texts have size 0
     and give nothing; a null source is a source of its own; repeated rows count each.
     """
+    own = documents.drop("size", "source_size", "target", "taken")
+    return beside_own_columns(own, lambda df: _mixed(df, weights, share, most_epochs, seed))
+
+
+def _mixed(documents: DataFrame, weights: Sequence[float], share: float, most_epochs: float, seed: int) -> DataFrame:
     key = F.xxhash64(F.col("doc_id"), F.lit(seed))
     sized = (
-        documents.drop("size", "source_size", "target", "taken")
-        .withColumn("size", word_count(F.col("text")))
+        documents.withColumn("size", word_count(F.col("text")))
         .withColumn("_key", key)
         .withColumn("_range", F.shiftrightunsigned("_key", 64 - KEY_RANGES_LOG2))
     )

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.llm.components import component_roots
-from tradewind.llm.text import saved
+from tradewind.llm.text import beside_own_columns, saved
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -265,12 +265,11 @@ def drop_near_duplicates(
     groups = near_duplicates(documents, shingle, max_bits)
     copies = groups.where("doc_id != component_id").select("doc_id").distinct()
     nameless = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
-    return (
-        documents.join(copies, "doc_id", "left_anti")
-        .withColumn("_nameless", nameless)
-        .dropDuplicates(["doc_id", "_nameless"])
-        .select(*documents.columns)
-    )
+
+    def one_each(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_nameless", nameless).dropDuplicates(["doc_id", "_nameless"]).select(*rows.columns)
+
+    return beside_own_columns(documents, lambda rows: one_each(rows.join(copies, "doc_id", "left_anti").select(*rows.columns)))
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

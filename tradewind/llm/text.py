@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,3 +40,12 @@ def stored(df: DataFrame) -> DataFrame:
     folder = new_work_dir(df.sparkSession, "table")
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def beside_own_columns(df: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``work(df)``, where ``work`` may add and drop columns that begin with an underscore.
+
+    Such columns that ``df`` has itself are renamed meanwhile, and keep their names in the result.
+    """
+    own = {c: f"own {c}" for c in df.columns if c.startswith("_")}
+    return work(df.withColumnsRenamed(own)).withColumnsRenamed({new: c for c, new in own.items()})

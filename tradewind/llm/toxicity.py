@@ -211,7 +211,10 @@ def grade_documents(
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame, reject_from: float = REJECT_FROM) -> DataFrame:
-    """The documents that aren't toxic, with all their columns."""
+    """The documents that aren't toxic, with all their columns.
+
+    Null and empty texts stay. Repeated rows stay or go together.
+    """
     model = fit_toxicity(documents, labels)
     return documents.where(expected_severity(F.col("text"), model) < reject_from)
 
