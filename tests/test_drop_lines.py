@@ -72,3 +72,14 @@ def test_export_profiles(spark, sf_mid):
     assert len({r["country"] for r in rows}) == len(rows) > 0
     assert all(0 <= r["cluster"] < 4 for r in rows)
     assert clusters.where(F.col("export_total").isNull()).count() == 0
+
+
+def test_routing_again_after_a_stop_doubles_nothing(spark, sf_small, tmp_path):
+    delivered = spark.read.parquet(f"{sf_small}/trade_drops.parquet")
+    history, quarantine = str(tmp_path / "history"), str(tmp_path / "quarantine")
+    drops.trade_drop_rejects(delivered).write.parquet(quarantine)  # stopped before the second write
+    for _ in range(2):
+        drops.route_drops(delivered, history, quarantine)
+    for path, want in ((history, drops.accepted_drop_rows(delivered)), (quarantine, drops.trade_drop_rejects(delivered))):
+        got = [r.drop_id for r in spark.read.parquet(path).collect()]
+        assert sorted(got) == sorted(r.drop_id for r in want.collect()) and got

@@ -23,6 +23,7 @@ from tradewind.sources.delimited import (
     prepare_line,
     split_trade_lines,
 )
+from tradewind.sources.sinks import path_exists
 
 DROP_KEYS = ("drop_id", "file_name", "line_no", "arrived_at")
 
@@ -69,10 +70,25 @@ def accepted_drop_rows(drops: DataFrame) -> DataFrame:
     return split_trade_lines(ok, "line", keep=DROP_KEYS)
 
 
+def _append_new(rows: DataFrame, path: str, ids: tuple[int, int]) -> None:
+    """Append the rows whose drop_id the table at ``path`` does not hold yet; ``ids`` are their bounds."""
+    spark = rows.sparkSession
+    if path_exists(spark, path):
+        held = spark.read.parquet(path).where(F.col("drop_id").between(*ids)).select("drop_id")
+        rows = rows.join(held, "drop_id", "left_anti").select(*rows.columns)
+    rows.write.mode("append").parquet(path)
+
+
 def route_drops(drops: DataFrame, history_path: str, quarantine_path: str) -> None:
-    """Append passing lines to the history and failing lines to the quarantine."""
-    trade_drop_rejects(drops).write.mode("append").parquet(quarantine_path)
-    accepted_drop_rows(drops).write.mode("append").parquet(history_path)
+    """Append passing lines to the history and failing lines to the quarantine.
+
+    A run that stopped between or within the two writes can be run again: lines that are
+    there already are not written twice.
+    """
+    ids = tuple(drops.agg(F.min("drop_id"), F.max("drop_id")).first())
+    if ids[0] is not None:
+        _append_new(trade_drop_rejects(drops), quarantine_path, ids)
+        _append_new(accepted_drop_rows(drops), history_path, ids)
 
 
 def append_parsed_drops(drops: DataFrame, path: str) -> None:
