@@ -161,3 +161,15 @@ def test_unfinished_version_is_never_read(spark, tmp_path):
     assert read_current(spark, root).count() == 5
     (tmp_path / "table" / later.rsplit("/", 1)[1] / "_SUCCESS").unlink()
     assert read_current(spark, root).count() == 4
+
+
+def test_key_and_measure_only(spark):
+    df = spark.createDataFrame([("a", 1, 2.0)], "country string, year int, price double")
+    out = steps.project_key_measure(df, {"label": F.lit("all"), "year": "year"}, "price")
+    assert out.columns == ["label", "year", "price"]
+    assert _rows(out) == [("all", 1, 2.0)]
+
+
+def test_country_comes_before_numeric_year(spark):
+    df = spark.createDataFrame([("b", 9), ("a", 10), ("a", 9), ("B", 1)], "country string, year int")
+    assert [tuple(r) for r in steps.order_by_country_year(df).collect()] == [("B", 1), ("a", 9), ("a", 10), ("b", 9)]

@@ -21,9 +21,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from tradewind.functions.numbers import decimal_double, int_value, long_value
-from tradewind.functions.text import blank_to_empty
+from tradewind.functions.text import blank_to_empty, equals_ignore_case
 from tradewind.operators.steps import (
     count_by,
     drop_header_rows,
@@ -35,6 +36,7 @@ from tradewind.operators.steps import (
     labelled_min_max,
     mean_by,
     min_max_by,
+    project_key_measure,
     require_fields,
 )
 from tradewind.plans.views import TRADE_LINES_SQL, decimal_sql, int_sql, load, raw_trim_sql
@@ -125,12 +127,9 @@ def country_year_price_range(records: DataFrame, country: str, year: str = "2016
 
 def price_range_by_country_year(records: DataFrame) -> DataFrame:
     """Lowest and highest 64-bit price per trimmed country and integer year."""
-    rows = _lines(records).select(
-        blank_to_empty("country_or_area").alias("country"),
-        int_value("year").alias("year"),
-        long_value("price").alias("price"),
-    )
-    kept = rows.where((F.col("country") != "") & F.col("year").isNotNull() & F.col("price").isNotNull())
+    keys = {"country": blank_to_empty("country_or_area"), "year": int_value("year")}
+    rows = project_key_measure(keep_valid_long(_lines(records), "price"), keys, "price")
+    kept = rows.where((F.col("country") != "") & F.col("year").isNotNull())
     return min_max_by(kept, {"country": "country", "year": "year"}, "price")
 
 
@@ -208,8 +207,66 @@ def range_report_lines(records: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- the report set
 
 
-def report_set(
-    records: DataFrame,
+def line_groups(records: DataFrame, country: str = REPORT_COUNTRY) -> DataFrame:
+    """Trade lines with the same country, year, category and flow text, as one row each.
+
+    A group keeps these texts as delivered, so each report can still apply its
+    own rules to them, and holds the measures that the reports add up: lines,
+    the range of prices by both price rules and of amounts, and for the
+    reported ``country`` the price sum and count. One scan thus serves the
+    whole report set, and what is kept grows with the distinct texts, not with
+    the lines.
+    """
+    lines = _lines(records).select(
+        "country_or_area",
+        "year",
+        "category",
+        "flow",
+        long_value("price").alias("price"),
+        int_value("price", trim=False).alias("compat_price"),
+        decimal_double("amount").alias("amount"),
+    )
+    country_price = F.when(equals_ignore_case("country_or_area", country), F.col("price"))
+    ranges = [
+        f(m).alias(f"{name}_{m}")
+        for m in ("price", "compat_price", "amount")
+        for name, f in (("min", F.min), ("max", F.max))
+    ]
+    return lines.groupBy("country_or_area", "year", "category", "flow").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.sum(country_price).alias("price_sum"),
+        F.count(country_price).alias("price_count"),
+        *ranges,
+    )
+
+
+def _group_counts(groups: DataFrame, key: Column, name: str) -> DataFrame:
+    return groups.groupBy(key.alias(name)).agg(F.sum("transactions").alias("transactions"))
+
+
+def _group_means(groups: DataFrame) -> DataFrame:
+    mean = F.sum("price_sum").cast("double") / F.sum("price_count")
+    priced = groups.where(F.col("price_count") > 0)
+    return priced.groupBy(blank_to_empty("year").alias("year")).agg(mean.alias("avg_price"))
+
+
+def _group_ranges(groups: DataFrame, measure: str, trim: bool = True) -> DataFrame:
+    country = blank_to_empty("country_or_area") if trim else F.col("country_or_area")
+    ranges = groups.select(
+        country.alias("country"),
+        int_value("year", trim=trim).alias("year"),
+        F.col(f"min_{measure}").alias("low"),
+        F.col(f"max_{measure}").alias("high"),
+    ).where(F.col("year").isNotNull() & F.col("low").isNotNull())
+    if trim:
+        ranges = ranges.where(F.col("country") != "")
+    return ranges.groupBy("country", "year").agg(
+        F.min("low").alias("min_value"), F.max("high").alias("max_value")
+    )
+
+
+def reports_of_groups(
+    groups: DataFrame,
     country: str = REPORT_COUNTRY,
     year: str = REPORT_YEAR,
     flow: str = REPORT_FLOW,
@@ -217,82 +274,89 @@ def report_set(
 ) -> dict[str, tuple[DataFrame, Column, list[Column]]]:
     """The eight reports as (result, text line, sort order), by report name.
 
+    ``groups`` are the ``line_groups`` of the same ``country``. Each result
+    equals that of the report's own function over the lines.
     ``all_range_forms`` adds the range report by its original rules and for amounts.
     """
-    by_country_year = country_year_range_line(), [F.col("country"), F.col("year")]
-    other_forms = {}
+    of_country = filter_ignore_case(groups, country_or_area=country)
+    with_year = require_fields(of_country, ["country_or_area", "year"])
+    in_year = filter_exact(with_year, year=year).where(F.col("min_price").isNotNull())
+    counts = {
+        f"transactions_by_{c}": (
+            _group_counts(require_fields(groups, [c]), blank_to_empty(c), c),
+            key_value_line(c, "transactions"),
+            [F.col(c)],
+        )
+        for c in ("year", "category", "flow")
+    }
+    means = {
+        "country_average_price_by_year": with_year,
+        "country_flow_average_price_by_year": filter_ignore_case(require_fields(with_year, ["flow"]), flow=flow),
+    }
+    ranges = {"price_range_by_country_year": _group_ranges(groups, "price")}
     if all_range_forms:
-        other_forms = {
-            "price_range_by_country_year_compat": (price_range_by_country_year_compat(records), *by_country_year),
-            "amount_range_by_country_year": (amount_range_by_country_year(records), *by_country_year),
-        }
-    return other_forms | {
+        ranges["price_range_by_country_year_compat"] = _group_ranges(groups, "compat_price", trim=False)
+        ranges["amount_range_by_country_year"] = _group_ranges(groups, "amount")
+    return {
         "country_transaction_count": (
-            country_transaction_count(records, country),
+            _group_counts(of_country, F.lit(country), "country"),
             key_value_line("country", "transactions"),
             [F.col("country")],
         ),
-        "transactions_by_year": (
-            transactions_by_year(records),
-            key_value_line("year", "transactions"),
-            [F.col("year")],
-        ),
-        "transactions_by_category": (
-            transactions_by_category(records),
-            key_value_line("category", "transactions"),
-            [F.col("category")],
-        ),
-        "transactions_by_flow": (
-            transactions_by_flow(records),
-            key_value_line("flow", "transactions"),
-            [F.col("flow")],
-        ),
-        "country_average_price_by_year": (
-            country_average_price_by_year(records, country),
-            key_value_line("year", "avg_price"),
-            [F.col("year")],
-        ),
+        **counts,
+        **{
+            name: (_group_means(rows), key_value_line("year", "avg_price"), [F.col("year")])
+            for name, rows in means.items()
+        },
         "country_year_price_range": (
-            country_year_price_range(records, country, year),
+            in_year.groupBy(F.lit(f"{country}_{year}").alias("label")).agg(
+                F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price")
+            ),
             range_line("label", "min_price", "max_price"),
             [F.col("label")],
         ),
-        "country_flow_average_price_by_year": (
-            country_flow_average_price_by_year(records, country, flow),
-            key_value_line("year", "avg_price"),
-            [F.col("year")],
-        ),
-        "price_range_by_country_year": (
-            price_range_by_country_year(records),
-            *by_country_year,
-        ),
+        **{
+            name: (result, country_year_range_line(), [F.col("country"), F.col("year")])
+            for name, result in ranges.items()
+        },
     }
 
 
-def write_all_reports(spark: SparkSession, records: DataFrame, out_dir: str, **params) -> DataFrame:
+def report_set(
+    records: DataFrame, country: str = REPORT_COUNTRY, **params
+) -> dict[str, tuple[DataFrame, Column, list[Column]]]:
+    """The eight reports over trade lines; see ``reports_of_groups`` for the parameters."""
+    return reports_of_groups(line_groups(records, country), country, **params)
+
+
+def write_all_reports(
+    spark: SparkSession, records: DataFrame, out_dir: str, country: str = REPORT_COUNTRY, **params
+) -> DataFrame:
     """Write the eight reports, each to ``out_dir/<report>``, as sorted text.
 
+    The lines are scanned once; the reports are made from their groups.
     Fails before writing anything if any report folder already exists.
     Returns one row per report with the number of lines written, read back
     from the written folders.
     """
-    reports = report_set(records, **params)
-    targets = {name: f"{out_dir.rstrip('/')}/{name}" for name in reports}
-    existing = [p for p in targets.values() if path_exists(spark, p)]
-    if existing:
-        raise FileExistsError(f"report folders already exist: {existing}")
-    for name, (df, line, order) in reports.items():
-        write_lines(df, line, order, targets[name])
+    groups = line_groups(records, country).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        reports = reports_of_groups(groups, country, **params)
+        targets = {name: f"{out_dir.rstrip('/')}/{name}" for name in reports}
+        existing = [p for p in targets.values() if path_exists(spark, p)]
+        if existing:
+            raise FileExistsError(f"report folders already exist: {existing}")
+        for name, (df, line, order) in reports.items():
+            write_lines(df, line, order, targets[name])
+    finally:
+        groups.unpersist()
     counts = [
         spark.read.option("lineSep", "\n").text(path).agg(F.count(F.lit(1)).alias("lines")).select(
             F.lit(name).alias("report"), "lines"
         )
         for name, path in targets.items()
     ]
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
-    return result
+    return reduce(DataFrame.unionByName, counts)
 
 
 def written_report_lines(spark: SparkSession, out_dir: str, reports: list[str]) -> DataFrame:
