@@ -147,21 +147,26 @@ def test_hourly_max_drops_late_readings(spark, tmp_path):
     assert got == [(0, 3.0)]
 
 
-def test_dedupe_batch_replay_is_idempotent(spark, tmp_path):
-    # Made-up readings: two copies of one reading, and one reading per day.
-    rows = [
-        (1, 7, "2016-03-01 10:00:00", "2016-03-01 10:05:00", "3.0"),
-        (2, 7, "2016-03-01 10:00:00", "2016-03-01 12:00:00", "3.0"),
-        (3, 7, "2016-03-02 11:00:00", "2016-03-02 11:01:00", "4.0"),
-    ]
+def _made_up_readings(spark, rows):
+    """Readings for the deduplication tests: reading_id, station_id, read_at, received_at, wind."""
     schema = "reading_id long, station_id long, read_at string, received_at string, wind string"
-    df = spark.createDataFrame(rows, schema).select(
+    return spark.createDataFrame(rows, schema).select(
         "reading_id",
         "station_id",
         F.to_timestamp_ntz("read_at").alias("read_at"),
         F.to_timestamp_ntz("received_at").alias("received_at"),
         "wind",
     )
+
+
+def test_dedupe_batch_replay_is_idempotent(spark, tmp_path):
+    # Made-up readings: two copies of one reading, and one reading per day.
+    rows = [
+        (1, 7, "2016-03-01 10:00:00", "2016-03-01 10:05:00", "3.0"),
+        (2, 7, "2016-03-01 10:00:00", "2016-03-01 12:00:00", "3.0"),
+        (3, 7, "2016-03-02 11:00:00", "2016-03-02 11:01:00", "4.0"),
+    ]
+    df = _made_up_readings(spark, rows)
     out = str(tmp_path / "out")
     first = df.where("reading_id <= 2")
     fs.dedupe_batch(spark, first, 0, out)
@@ -169,3 +174,22 @@ def test_dedupe_batch_replay_is_idempotent(spark, tmp_path):
     fs.dedupe_batch(spark, df, 1, out)
     got = sorted(r["reading_id"] for r in fs.deduplicated_output(spark, out, df.columns).collect())
     assert got == [1, 3]
+
+
+def test_earlier_copy_in_a_later_batch_replaces_the_written_one(spark, tmp_path):
+    # Made-up readings: copies received at the same time, dealt to two batches.
+    morning, noon = "2016-03-01 10:00:00", "2016-03-01 12:00:00"
+    first = _made_up_readings(
+        spark,
+        [(5, 7, morning, noon, "3.0"), (6, 8, morning, noon, "1.0"), (7, 9, None, noon, None), (8, 7, noon, noon, "2.0")],
+    )
+    second = _made_up_readings(
+        spark,
+        [(4, 7, morning, noon, "3.0"), (9, 8, morning, noon, "1.0"), (3, 9, None, noon, None), (2, 9, noon, noon, "4.0")],
+    )
+    out = str(tmp_path / "out")
+    fs.dedupe_batch(spark, first, 0, out)
+    for _ in range(2):
+        fs.dedupe_batch(spark, second, 1, out)
+        table = spark.read.parquet(out)
+        assert sorted(r["reading_id"] for r in table.collect()) == [2, 3, 4, 6, 8]

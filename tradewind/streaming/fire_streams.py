@@ -7,8 +7,8 @@
   reading in the batch and appends only readings not written by an earlier
   batch; the output table itself is the record of readings already seen,
   partitioned by reading day so each check lists and reads only the batch's
-  days. Each batch overwrites only its own ``read_date=<day>/batch=<id>``
-  partitions, so a batch replayed after a failure replaces its own output.
+  days. An earlier copy that comes in a later batch replaces the written one,
+  and a batch replayed after a failure replaces its own output.
 - Hourly wind maxima: event-time windows on ``read_at`` with a watermark;
   an hour is emitted once the watermark passes its end, and readings that
   arrive after that are dropped.
@@ -98,44 +98,56 @@ def streaming_wind_extremes_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 # The first copy of a reading in this order counts.
 COPY_ORDER = ("received_at", "reading_id")
+# How Spark names the partition of rows without a day.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 def dedupe_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_root: str) -> None:
-    """Append the readings of one micro-batch that no earlier batch wrote as early a copy of.
+    """Append the readings of one micro-batch that no earlier batch wrote.
 
     Output is laid out as ``read_date=<day>/batch=<id>``. Only the folders
     of the days the micro-batch holds are listed and read back to find
     readings already written, so the check costs the batch's own days, not
-    the whole history. The batch is written with dynamic partition
-    overwrite, so a replay after a failure replaces only its own partitions.
+    the whole history. Where the micro-batch brings an earlier copy of a
+    written reading, that copy takes the place of the written one, and the
+    partition it lies in is written again. All goes out in one write with
+    dynamic partition overwrite, so a replay after a failure gives the same table.
     """
     first_copies = keep_first(
-        batch, READING_KEY, [F.col("received_at").asc(), F.col("reading_id").asc()]
+        batch, READING_KEY, [F.col(c).asc() for c in COPY_ORDER]
     ).withColumn("read_date", F.to_date("read_at"))
     root = out_root.rstrip("/")
     days = [r["read_date"] for r in first_copies.select("read_date").distinct().collect()]
-    folders = [f"{root}/read_date={d.isoformat()}" for d in days if d is not None]
+    folders = [f"{root}/read_date={d.isoformat() if d else NO_DAY}" for d in days]
     existing = [f for f in folders if path_exists(spark, f)]
-    fresh = first_copies
-    if existing:
-        seen = (
-            spark.read.option("basePath", root)
-            .parquet(*existing)
-            .where(F.col("batch") < batch_id)
-            .select(*[F.col(c).alias(f"_{c}") for c in (*READING_KEY, *COPY_ORDER)])
-        )
-        same = [F.col(c) == F.col(f"_{c}") for c in READING_KEY]
-        no_later = F.struct(*[F.col(f"_{c}") for c in COPY_ORDER]) <= F.struct(
-            *[F.col(c).alias(f"_{c}") for c in COPY_ORDER]
-        )
-        fresh = first_copies.join(seen, reduce(and_, [*same, no_later]), "left_anti")
-    (
-        fresh.withColumn("batch", F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("read_date", "batch")
-        .parquet(root)
+
+    def write(rows: DataFrame) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("read_date", "batch").parquet(root)
+
+    if not existing:
+        write(first_copies.withColumn("batch", F.lit(batch_id)))
+        return
+    layout = first_copies.withColumn("batch", F.lit(batch_id)).schema
+    stored = spark.read.schema(layout).option("basePath", root).parquet(*existing)
+    stored = stored.where(F.col("batch") < batch_id)
+    written = stored.select(*[F.col(c).alias(f"_{c}") for c in (*READING_KEY, *COPY_ORDER, "batch")])
+    same_reading = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in READING_KEY])
+    earlier = F.struct(*COPY_ORDER) < F.struct(*[F.col(f"_{c}").alias(c) for c in COPY_ORDER])
+    fresh = (
+        first_copies.join(written, same_reading, "left")
+        .where(F.col("_batch").isNull() | earlier)
+        .withColumn("batch", F.coalesce("_batch", F.lit(batch_id)))
+        .select(*layout.names)
+        .persist()
     )
+    replacing = fresh.where(F.col("batch") < batch_id)
+    replaced = replacing.select(*[F.col(c).alias(f"_{c}") for c in READING_KEY])
+    partitions = replacing.select(F.col("read_date").alias("_day"), F.col("batch").alias("_place")).distinct()
+    there = F.col("read_date").eqNullSafe(F.col("_day")) & (F.col("batch") == F.col("_place"))
+    beside = stored.join(partitions, there, "left_semi").join(replaced, same_reading, "left_anti")
+    write(fresh.unionByName(beside))
+    fresh.unpersist()
 
 
 def run_dedupe_stream(
@@ -155,9 +167,8 @@ def run_dedupe_stream(
 
 
 def deduplicated_output(spark: SparkSession, out_root: str, columns: list[str]) -> DataFrame:
-    """The readings written so far, the earliest copy of each, without the batch column."""
-    written = spark.read.parquet(out_root)
-    return keep_first(written, READING_KEY, [F.col(c).asc() for c in COPY_ORDER]).select(*columns)
+    """The readings written so far, without the columns that lay out the table."""
+    return spark.read.parquet(out_root).select(*columns)
 
 
 def streaming_dedupe_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
