@@ -16,7 +16,7 @@ more memory than a small one:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.operators.quantiles import select_ranks
@@ -58,12 +58,8 @@ def heavy_hitter_countries(records: DataFrame, share: float = 0.01) -> DataFrame
         .groupBy("country")
         .agg(F.count(F.lit(1)).alias("estimated_rows"))
     )
-    total = F.sum("estimated_rows").over(Window.partitionBy())
-    return (
-        counts.withColumn("_total", total)
-        .where(F.col("estimated_rows") >= F.col("_total") * share)
-        .drop("_total")
-    )
+    total = counts.agg(F.sum("estimated_rows")).scalar()
+    return counts.where(F.col("estimated_rows") >= total * share)
 
 
 # ---------------------------------------------------------------- table jobs

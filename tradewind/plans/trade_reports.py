@@ -36,6 +36,7 @@ from tradewind.operators.steps import (
     labelled_min_max,
     mean_by,
     min_max_by,
+    order_by_country_year,
     project_key_measure,
     require_fields,
 )
@@ -138,11 +139,11 @@ def price_range_by_country_year_compat(records: DataFrame) -> DataFrame:
 
     A price above 2,147,483,647 does not parse as a 32-bit integer and its
     line vanishes, as does any padded year or price. The country is taken as
-    stored, blank or padded.
+    stored, blank or padded. Rows come by country, then year.
     """
     rows = _lines(records).select(F.col("country_or_area").alias("country"), "year", "price")
     kept = keep_valid_int(rows, ["year", "price"], trim=False)
-    return min_max_by(kept, {"country": "country", "year": "year"}, "price")
+    return order_by_country_year(min_max_by(kept, {"country": "country", "year": "year"}, "price"))
 
 
 def amount_range_by_country_year(records: DataFrame) -> DataFrame:
