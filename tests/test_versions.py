@@ -95,6 +95,17 @@ def test_statistics_do_not_depend_on_runs(spark, tmp_path):
     assert found[0] == found[1] == found[2] and len(found[0]) == 2
 
 
+def test_republished_figures_of_tables(spark, tmp_path):
+    landed(spark, [(2, 1, "Valmoria", 2000, 5), (2, 2, "Valmoria", 2000, 7)]).write.parquet(f"{tmp_path}/trade_records.parquet")
+    delivered(spark, [(2, 3, "Valmoria", 2000, 9)]).write.parquet(f"{tmp_path}/trade_drops.parquet")
+    got = {r.report: tuple(r)[1:] for r in versions.published_figure_changes_job(spark, str(tmp_path)).collect()}
+    assert got == {
+        "country_average_price_by_year": ("2000", 7.0, None, 9.0, None),
+        "country_flow_average_price_by_year": ("2000", 7.0, None, 9.0, None),
+        "price_range_by_country_year": ("Valmoria,2000,", 7.0, 7.0, 9.0, 9.0),
+    }
+
+
 def test_republished_figures(spark, tmp_path):
     records = landed(spark, [(2, 1, "Valmoria", 2000, 5), (3, 1, "Oz", 2000, 50)])
     drops = delivered(spark, [(2, 2, "Valmoria", 2001, 6)])

@@ -229,12 +229,9 @@ def published_figure_changes_job(spark: SparkSession, tables_dir: str) -> DataFr
     """Publishes the reports of the landed history first, then those of the merged one."""
     records, drops = load(spark, tables_dir, "trade_records"), load(spark, tables_dir, "trade_drops")
     root = new_work_dir(spark, "republished-reports")
-    # Eight reports read each side, so both are worked out once.
-    read = ["country_or_area", "year", "flow", "price", "category"]
-    before = history_current_lines(records).select(*read).checkpoint()
-    after = merge_drops_into_history(records, drops).select(*read).checkpoint()
-    write_all_reports(spark, before, f"{root}/before")
-    return published_figure_changes(spark, f"{root}/before", after, f"{root}/after")
+    write_all_reports(spark, history_current_lines(records), f"{root}/before")
+    merged = merge_drops_into_history(records, drops)
+    return published_figure_changes(spark, f"{root}/before", merged, f"{root}/after")
 
 
 # ---------------------------------------------------------------- SQL statements
