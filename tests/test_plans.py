@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from tradewind.plans import fire, trade_reports, trade_summaries
+import re
+
+from tradewind.plans import deliveries, fire, trade_reports, trade_summaries
 
 
 def _plan(df) -> str:
@@ -43,6 +45,18 @@ def test_keep_first_limits_before_the_shuffle(spark, sf_mid):
     assert "WindowGroupLimit" in plan
 
 
+def test_trade_lines_are_shuffled_by_file_line_only(spark, sf_mid):
+    """A country or file that holds many lines must not come together in one task, whatever the table's size."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (deliveries.delivery_correction_effects_job,):
+            found = re.findall(r"hashpartitioning\((.*?), \d+\)", _plan(job(spark, sf_mid)))
+            keys = {" ".join(re.findall(r"(\w+)#", k)) for k in found}
+            assert "source_file line_no" in keys and not keys & {"country_or_area", "_name"}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def _walk(node):
     yield node
     children = node.children()
