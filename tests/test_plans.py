@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 
-from tradewind.plans import deliveries, fire, trade_reports, trade_summaries
+from tradewind.plans import conformed, deliveries, fire, trade_reports, trade_summaries
+from tradewind.plans.history import merge_drops_into_history
+from tradewind.plans.views import load
 
 
 def _plan(df) -> str:
@@ -48,9 +50,13 @@ def test_keep_first_limits_before_the_shuffle(spark, sf_mid):
 def test_trade_lines_are_shuffled_by_file_line_only(spark, sf_mid):
     """A country or file that holds many lines must not come together in one task, whatever the table's size."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    records, drops, listed = (load(spark, sf_mid, f"trade_{name}") for name in ("records", "drops", "areas"))
     try:
-        for job in (deliveries.delivery_correction_effects_job,):
-            found = re.findall(r"hashpartitioning\((.*?), \d+\)", _plan(job(spark, sf_mid)))
+        for result in (
+            conformed.conformed_trade_lines(merge_drops_into_history(records, drops), listed),
+            deliveries.delivery_correction_effects(records, drops),
+        ):
+            found = re.findall(r"hashpartitioning\((.*?), \d+\)", _plan(result))
             keys = {" ".join(re.findall(r"(\w+)#", k)) for k in found}
             assert "source_file line_no" in keys and not keys & {"country_or_area", "_name"}
     finally:

@@ -41,19 +41,6 @@ CONFORMED_COLUMNS = (
 # ---------------------------------------------------------------- the typed table
 
 
-def _areas_by_spelling(lines: DataFrame, areas: DataFrame) -> DataFrame:
-    """The area of each raw country text that names one: spelling, area_id.
-
-    Names are normalized once per spelling, not once per line.
-    """
-    spellings = lines.groupBy(F.col("country_or_area").alias("spelling")).agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        spellings.select("spelling", normalized_name("spelling").alias("normalized"))
-        .join(normalized_areas(areas).select("normalized", "area_id"), "normalized")
-        .select("spelling", "area_id")
-    )
-
-
 def _filled(field: str) -> Column:
     text = blank_to_empty(field)
     return F.when(text != "", text)
@@ -64,9 +51,13 @@ def classify_lines(lines: DataFrame, areas: DataFrame) -> DataFrame:
 
     ``reason`` is null for usable lines, otherwise unknown_area, bad_year, blank_code,
     bad_flow or bad_price. The other columns are kept as stored in ``raw``.
+
+    Lines stay where they are and the short area list goes to them, as a few countries hold
+    many of the lines.
     """
-    known = _areas_by_spelling(lines, areas)
-    typed = lines.join(known, F.col("country_or_area") == F.col("spelling"), "left").select(
+    known = F.broadcast(normalized_areas(areas).select("normalized", "area_id"))
+    named = lines.withColumn("_name", normalized_name("country_or_area"))
+    typed = named.join(known, F.col("_name") == F.col("normalized"), "left").select(
         "source_file",
         "line_no",
         "area_id",
