@@ -248,6 +248,17 @@ def test_names_of_elements(html, text):
     assert "\n".join(block for _, block in pages.page_blocks(html)[0]) == text
 
 
+def test_templates_within_marked_articles(spark):
+    page = "<article><h1>T{0}</h1><h2>Summary</h2><p>Text {0}</p><div class='box'>Write to us</div></article>"
+    edited = "<article><h1>Same</h1><p>One</p><p>Two</p><p>Three</p><p>Four</p><p>Edit {}</p></article>"
+    rows = [(i, "https://a.example/x", page.format(i)) for i in range(12)]
+    rows += [(50 + i, "https://b.example/x", edited.format(i)) for i in range(12)]
+    found = {r.page_id: r.text for r in pages.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[3] == "T3\nSummary\nText 3"
+    assert found[53] == "Same\nOne\nTwo\nThree\nFour\nEdit 3"
+
+
 def test_copies_of_an_article_are_no_template(spark):
     def page(name: str, count: int, tag: str) -> str:
         return f"<{tag}><h1>{name}</h1>" + "".join(f"<p>{name} {k}</p>" for k in range(count)) + f"</{tag}>"

@@ -7,7 +7,8 @@ says much. Paths whose blocks say little on average are templates and are remove
 every page of the host. Pages with the same blocks count once, so that copies of an article
 don't look like a template. Elements that declare themselves menus, headers, footers, sidebars,
 notices, adverts, forms or comments are never read, and where a page marks its article,
-the whole article is read and nothing else.
+nothing else is read. Within such an article only paths that say next to nothing are removed,
+and headings stay, since many articles share theirs.
 """
 
 from __future__ import annotations
@@ -53,6 +54,8 @@ CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
 # A path is judged on hosts with so many pages that have it, and removed below this importance.
 MIN_PAGES = 10
 MIN_IMPORTANCE = 0.3
+# The same within marked articles: low enough for edited copies of an article to stay.
+MIN_ARTICLE_IMPORTANCE = 0.1
 MAX_PATH = 500
 
 
@@ -89,7 +92,7 @@ class BlockReader(HTMLParser):
         style = ".".join([tag, *re.findall(r"[a-z_-]+", names)])
         path = f"{path}/{style}"
         if len(path) > MAX_PATH:  # deep or never closed elements
-            path = xxhash.xxh64_hexdigest(path)
+            path = f"{xxhash.xxh64_hexdigest(path)}/{tag}"
         self.open.append((tag, path, noise, main or tag in MAIN_TAGS))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -123,10 +126,10 @@ def page_blocks(html: str | None) -> tuple[list[tuple[str, str]], bool]:
 
 
 def _style_nodes(pages: DataFrame) -> DataFrame:
-    """One row for each path of a page, and for each different block at it: host, path, block.
+    """One row for each path of a page, and for each different block at it: host, path, marked, block.
 
     Blocks are named by hashes; the row of the path itself has block null. Pages of a host
-    with the same blocks give their rows once, pages that mark their article give none.
+    with the same blocks give their rows once. ``marked`` tells paths of marked articles.
     """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -134,21 +137,21 @@ def _style_nodes(pages: DataFrame) -> DataFrame:
             rows = []
             for host, html in zip(batch["host"], batch["html"], strict=True):
                 blocks, marked = page_blocks(html)
-                if marked or not blocks:
+                if not blocks:
                     continue
                 found: dict[str, set[int]] = {}
                 for path, text in blocks:
                     found.setdefault(path, set()).add(xxhash.xxh64_intdigest(text) - 2**63)
-                nodes = [{"path": path, "blocks": sorted(texts)} for path, texts in sorted(found.items())]
+                nodes = [{"path": p, "marked": marked, "blocks": sorted(texts)} for p, texts in sorted(found.items())]
                 rows.append((host, xxhash.xxh128_digest(repr(nodes)), nodes))
             yield pd.DataFrame(rows, columns=["host", "content", "nodes"])
 
     return (
         pages.select("host", "html")
-        .mapInPandas(read, "host string, content binary, nodes array<struct<path:string,blocks:array<long>>>")
+        .mapInPandas(read, "host string, content binary, nodes array<struct<path:string,marked:boolean,blocks:array<long>>>")
         .dropDuplicates(["host", "content"])
         .select("host", F.inline("nodes"))
-        .select("host", "path", F.explode(F.concat(F.array(F.lit(None).cast("long")), "blocks")).alias("block"))
+        .select("host", "path", "marked", F.explode(F.concat(F.array(F.lit(None).cast("long")), "blocks")).alias("block"))
     )
 
 
@@ -158,34 +161,49 @@ def template_paths(pages: DataFrame) -> DataFrame:
     Of m pages with a path, a block on n of them has the entropy log(n) / log(m). A path's
     importance is 1 minus the mean entropy of its blocks.
     """
-    found = _style_nodes(pages.where("host IS NOT NULL")).groupBy("host", "path", "block").count()
+    found = _style_nodes(pages.where("host IS NOT NULL")).groupBy("host", "path", "marked", "block").count()
     entropy = F.when(F.col("block").isNotNull(), F.col("count") * F.log("count"))
     seen = F.when(F.col("block").isNotNull(), F.col("count"))
+    least = F.when(F.col("marked"), MIN_ARTICLE_IMPORTANCE).otherwise(MIN_IMPORTANCE)
     return (
-        found.groupBy("host", "path")
+        found.groupBy("host", "path", "marked")
         .agg(
             F.sum(entropy).alias("entropy"),
             F.sum(seen).alias("seen"),
             F.max(F.when(F.col("block").isNull(), F.col("count"))).alias("pages"),
         )
         .where(F.col("pages") >= MIN_PAGES)
-        .where(1 - F.col("entropy") / F.col("seen") / F.log("pages") < MIN_IMPORTANCE)
+        .where(1 - F.col("entropy") / F.col("seen") / F.log("pages") < least)
         .groupBy("host")
-        .agg(F.sort_array(F.collect_set("path")).alias("paths"))
+        .agg(F.sort_array(F.collect_set(F.struct("path", "marked"))).alias("paths"))
     )
 
 
+def _is_heading(path: str) -> bool:
+    return re.search(r"/h[1-6](\.[^/]*)?$", path) is not None
+
+
+def without_templates(blocks: list[tuple[str, str]], marked: bool, templates: set[str]) -> list[str]:
+    """Texts of the blocks that are at no template path; all of them if no text would be left.
+
+    A marked article keeps its headings.
+    """
+    kept = [(path, text) for path, text in blocks if path not in templates or (marked and _is_heading(path))]
+    if not kept or (marked and all(_is_heading(path) for path, _ in kept)):
+        kept = blocks
+    return [text for _, text in kept]
+
+
 def main_text(html: Column, templates: Column) -> Column:
-    """Text of a page without the blocks at the given paths; a marked article stays whole."""
+    """Text of a page without the blocks at the given template paths."""
 
     @F.pandas_udf("string")
     def read(pages: pd.Series, paths: pd.Series) -> pd.Series:
         texts = []
         for page, common in zip(pages, paths, strict=True):
             blocks, marked = page_blocks(page)
-            left_out = set() if common is None or marked else set(common)
-            kept = [text for path, text in blocks if path not in left_out]
-            texts.append("\n".join(kept or [text for _, text in blocks]))
+            left_out = {node["path"] for node in (() if common is None else common) if node["marked"] == marked}
+            texts.append("\n".join(without_templates(blocks, marked, left_out)))
         return pd.Series(texts, dtype="object")
 
     return read(html, templates)
