@@ -307,6 +307,14 @@ def test_likelihoods(spark, documents):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
+def test_every_training_document_shapes_the_model(spark):
+    texts = [" ".join(words_of(i, 90)) for i in range(3)]
+    model = language_model.new_model([language_model.tokens(t) for t in texts])
+    for i, text in enumerate(texts):
+        one = spark.createDataFrame([(i, text)], "doc_id long, text string")
+        assert not np.allclose(language_model.average_of_copies(model, one).outward, model.outward)
+
+
 def test_recurrent_gradients_match_differences():
     model = language_model.new_model([])
     draw = np.random.default_rng(1)

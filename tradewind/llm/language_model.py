@@ -2,10 +2,10 @@
 
 The model predicts each word of a text from all words before it. Its output is factored:
 P(word) = P(class | words so far) x P(word | class). Classes group words by their ending.
-A gated recurrent unit gives the first factor, trained by truncated backpropagation. A
-small sample gives it a start; then blocks of documents, a fixed share of the corpus, each
-train a copy of it, and the copies are averaged. The second factor, like the vocabulary,
-comes from the word counts of the whole training corpus.
+A gated recurrent unit gives the first factor, trained by truncated backpropagation. A few
+documents give it weights to start from; then the whole training corpus is dealt to blocks,
+each block trains a copy of it, and the copies are averaged. The classes and the second factor,
+like the vocabulary, come from the word counts of the whole training corpus.
 
 Documents are scored whole: many at a time, one word per step, in windows that hand their
 states on.
@@ -28,12 +28,12 @@ from tradewind.llm.text import beside_own_columns, saved, words
 CLASSES = 96
 HIDDEN = 24
 WINDOW = 24
-# Documents that the first weights and the classes come from.
+# Documents that give the weights which all copies start from.
 START_DOCUMENTS = 600
 EPOCHS = 4
-# One document in so many trains the copies, in blocks of about BLOCK_DOCUMENTS.
-SHARE = 20
-BLOCK_DOCUMENTS = 300
+# All training documents train the copies, in blocks of about so many, read so many side by side.
+BLOCK_DOCUMENTS = 1500
+BLOCK_LANES = 256
 # The most frequent words are looked up where texts are read; the rest are joined by Spark.
 FREQUENT = 200_000
 END = "\n"  # stands for the end of a text; no word contains it
@@ -82,6 +82,13 @@ class RecurrentModel:
         fresh = np.tanh(given[:, 2 * size :] + (reset * state) @ self.candidate)
         return state + update * (fresh - state), update, reset, fresh
 
+    def probabilities(self, state: np.ndarray) -> np.ndarray:
+        """P(class) for every state."""
+        raw = state @ self.outward + self.bias
+        np.exp(raw - raw.max(axis=1, keepdims=True), out=raw)
+        raw /= raw.sum(axis=1, keepdims=True)
+        return raw
+
     def log_probabilities(self, state: np.ndarray) -> np.ndarray:
         """Natural logarithm of P(class) for every state."""
         raw = state @ self.outward + self.bias
@@ -116,7 +123,7 @@ def _gradients(model: RecurrentModel, classes: np.ndarray, before: np.ndarray, s
 
     After the end of a text the next one begins with an empty state, as when it is scored.
     """
-    seen, steps = [], classes.shape[0]
+    seen, (steps, width) = [], classes.shape
     end = model.classes.get(END, -1)
     for t in range(steps):
         over = before == end
@@ -125,34 +132,43 @@ def _gradients(model: RecurrentModel, classes: np.ndarray, before: np.ndarray, s
         state, update, reset, fresh = model.step(last, before)
         seen.append((last, before, update, reset, fresh, state, over))
         before = classes[t]
-    grads = [np.zeros_like(p) for p in model.parameters()]
+    # What needs no order is worked out for the whole window at once.
+    lasts, given, _, resets, _, states, _ = (np.concatenate(part) for part in zip(*seen, strict=True))
+    error = model.probabilities(states)
+    error[np.arange(classes.size), classes.ravel()] -= 1
+    error /= classes.size
+    outward = error @ model.outward.T
+    inward = np.empty((classes.size, model.inward.shape[1]), outward.dtype)
+    size = state.shape[1]
     back = np.zeros_like(state)
-    lanes = np.arange(classes.shape[1])
     for t in range(steps - 1, -1, -1):
-        last, given, update, reset, fresh, now, over = seen[t]
-        error = np.exp(model.log_probabilities(now))
-        error[lanes, classes[t]] -= 1
-        error /= classes.size
-        grads[3] += now.T @ error
-        grads[4] += error.sum(axis=0)
-        back = back + error @ model.outward.T
+        last, _, update, reset, fresh, _, over = seen[t]
+        rows = slice(t * width, (t + 1) * width)
+        back = back + outward[rows]
         to_fresh = back * update * (1 - fresh**2)
-        to_update = back * (fresh - last) * update * (1 - update)
         through = to_fresh @ model.candidate.T
-        to_reset = through * last * reset * (1 - reset)
-        gates = np.concatenate((to_update, to_reset), axis=1)
-        grads[2] += (reset * last).T @ to_fresh
-        grads[1] += last.T @ gates
-        np.add.at(grads[0], given, np.concatenate((gates, to_fresh), axis=1))
-        back = back * (1 - update) + through * reset + gates @ model.gates.T
+        inward[rows, :size] = back * (fresh - last) * update * (1 - update)
+        inward[rows, size : 2 * size] = through * last * reset * (1 - reset)
+        inward[rows, 2 * size :] = to_fresh
+        back = back * (1 - update) + through * reset + inward[rows, : 2 * size] @ model.gates.T
         back[over] = 0
+    read = (np.arange(len(model.inward))[:, None] == given).astype(inward.dtype)
+    grads = [
+        read @ inward,
+        lasts.T @ inward[:, : 2 * size],
+        (resets * lasts).T @ inward[:, 2 * size :],
+        states.T @ error,
+        error.sum(axis=0),
+    ]
     return grads, state, before
 
 
-def new_model(texts: list[list[str]], seed: int = 7) -> RecurrentModel:
-    """An untrained model with the most frequent endings of sample texts as classes."""
-    names, counts = np.unique([ending(w) for text in texts for w in text] or [END], return_counts=True)
-    frequent = [n for n in names[np.argsort(-counts, kind="stable")] if n != END][: CLASSES - 2]
+def new_model(texts: list[list[str]], seed: int = 7, endings: list[str] | None = None) -> RecurrentModel:
+    """An untrained model with the most frequent ``endings`` as classes; by default, those of the texts."""
+    if endings is None:
+        names, counts = np.unique([ending(w) for text in texts for w in text] or [END], return_counts=True)
+        endings = list(names[np.argsort(-counts, kind="stable")])
+    frequent = [n for n in endings if n != END][: CLASSES - 2]
     draw = np.random.default_rng(seed)
     shapes = [(CLASSES + 1, 3 * HIDDEN), (HIDDEN, 2 * HIDDEN), (HIDDEN, HIDDEN), (HIDDEN, CLASSES)]
     weights = [draw.normal(0, 0.2, shape).astype(np.float32) for shape in shapes]
@@ -165,6 +181,12 @@ def train(
 ) -> RecurrentModel:
     """The model, trained on texts given as tokens; they are read side by side in ``lanes``."""
     stream = np.array([model.classes.get(ending(w), 0) for text in texts for w in text], dtype=np.int64)
+    return train_on_classes(model, stream, epochs, lanes, rate)
+
+
+def train_on_classes(model: RecurrentModel, stream: np.ndarray, epochs: int, lanes: int, rate: float) -> RecurrentModel:
+    """The model, trained on the classes of texts that follow one another."""
+    lanes = min(lanes, max(1, len(stream) // WINDOW))
     width = len(stream) // lanes
     if width < 2:
         return model
@@ -192,26 +214,40 @@ def first_texts(training: DataFrame) -> list[list[str]]:
     return [tokens(row.text) for row in picked.select("text").collect()]
 
 
+class WordClasses(dict):
+    """The class of each word, looked up by its ending once."""
+
+    def __init__(self, classes: dict[str, int]):
+        self.classes = classes
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = found = self.classes.get(ending(word.decode()), 0)
+        return found
+
+
 def average_of_copies(model: RecurrentModel, training: DataFrame) -> RecurrentModel:
     """The mean of copies trained on blocks of documents, weighed by their words.
 
-    One document in SHARE takes part, with its whole text, so what is learned from grows with the corpus.
+    Every training document takes part, with its whole text. A token is dealt as one byte, its class.
     """
-    pick = F.pmod(F.xxhash64(F.lit("share"), "doc_id"), F.lit(SHARE)) == 0
-    chosen = training.where(pick)
-    blocks = F.lit(max(1, chosen.count() // BLOCK_DOCUMENTS))
+    blocks = F.lit(max(1, training.count() // BLOCK_DOCUMENTS))
     shapes = [p.shape for p in model.parameters()]
 
+    @F.pandas_udf("binary")
+    def classes(texts: pd.Series) -> pd.Series:
+        of_word = WordClasses(model.classes)
+        return texts.map(lambda t: bytes(of_word[w] for w in [*(t or "").encode().lower().split(), END.encode()]))
+
     def copy(rows: pd.DataFrame) -> pd.DataFrame:
-        texts = [tokens(t) for t in rows.sort_values("order")["text"]]
+        stream = np.frombuffer(b"".join(rows.sort_values("order")["classes"]), dtype=np.uint8).astype(np.int64)
         own = RecurrentModel(model.classes, *[p.copy() for p in model.parameters()])
-        train(own, texts, epochs=1, rate=0.002)
-        weight = float(sum(map(len, texts)))
+        train_on_classes(own, stream, epochs=1, lanes=BLOCK_LANES, rate=0.002)
+        weight = float(len(stream))
         flat = np.concatenate([p.ravel() for p in own.parameters()]).astype(np.float64)
         return pd.DataFrame({"at": np.arange(len(flat)), "total": flat * weight, "weight": weight})
 
     sums = (
-        chosen.select(F.xxhash64("doc_id", "text").alias("order"), "text")
+        training.select(F.xxhash64("doc_id", "text").alias("order"), classes("text").alias("classes"))
         .groupBy(F.pmod("order", blocks).alias("block"))
         .applyInPandas(copy, "at int, total double, weight double")
         .groupBy("at")
@@ -230,6 +266,12 @@ def word_counts(training: DataFrame) -> DataFrame:
     return training.select(F.explode(every).alias("word")).groupBy("word").count()
 
 
+def frequent_endings(counts: DataFrame) -> list[str]:
+    """The most frequent endings of all counted words, as many as there can be classes."""
+    by_ending = counts.where(F.col("word") != END).groupBy(_ending("word").alias("ending")).agg(F.sum("count").alias("n"))
+    return [r.ending for r in by_ending.orderBy(F.desc("n"), "ending").limit(CLASSES - 2).collect()]
+
+
 def frequent_words(counts: DataFrame, most: int = FREQUENT) -> DataFrame:
     """The words from some count up, as many as ``most`` allows: word, count.
 
@@ -297,7 +339,8 @@ def _scored(documents: DataFrame, training: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     counts = saved(word_counts(training))
     texts = first_texts(training)
-    model = average_of_copies(train(new_model(texts), texts), training)
+    start = train(new_model(texts, endings=frequent_endings(counts)), texts)
+    model = average_of_copies(start, training)
     named = F.when(_ending("word").isin(*model.classes), _ending("word"))
     of_class = counts.groupBy(named.alias("ending")).agg(F.sum("count"), F.count("*")).collect()
     size = np.ones(CLASSES)
